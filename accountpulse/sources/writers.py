@@ -63,7 +63,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath))
     local = path[len("file:") :] if path.startswith("file:") else path
-    return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
+    if not os.path.isdir(local):
+        return False
+    # data files, partition folders (name=value) or a commit marker; not
+    # temporary or hidden entries
+    return any(n == "_SUCCESS" or "=" in n or not n.startswith((".", "_")) for n in os.listdir(local))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -77,7 +81,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
-KEY_BUCKET = "_key_bucket"
+KEY_BUCKET = "key_bucket"
 
 
 def upsert_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) -> None:
