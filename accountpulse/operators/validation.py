@@ -65,6 +65,13 @@ class ValidationResult:
         return out
 
 
+def split_flagged(flagged: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows, one per broken rule; clean rows, unchanged) of a flagged table."""
+    quarantine = flagged.where(F.size("broken_rules") > 0).select(*cols, F.explode("broken_rules").alias("rule"))
+    clean = flagged.where(F.size("broken_rules") == 0).select(*cols)
+    return quarantine, clean
+
+
 def validate_facts(tables: Mapping[str, DataFrame], accounts: DataFrame) -> ValidationResult:
     """Split each fact table into quarantined rows (one per broken rule) and clean rows.
 
@@ -72,10 +79,5 @@ def validate_facts(tables: Mapping[str, DataFrame], accounts: DataFrame) -> Vali
     """
     quarantine, clean = {}, {}
     for table, facts in tables.items():
-        cols = facts.columns
-        flagged = flag_rows(facts, accounts, table)
-        quarantine[table] = flagged.where(F.size("broken_rules") > 0).select(
-            *cols, F.explode("broken_rules").alias("rule")
-        )
-        clean[table] = flagged.where(F.size("broken_rules") == 0).select(*cols)
+        quarantine[table], clean[table] = split_flagged(flag_rows(facts, accounts, table), facts.columns)
     return ValidationResult(quarantine, clean)

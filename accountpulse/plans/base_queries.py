@@ -136,18 +136,19 @@ def recent_billing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine untrustworthy fact rows with their rule; pass the rest on.
 
-    Writes ``quarantine/<table>`` (rows with their rule) and ``validated/<table>``
-    (rows breaking no rule, unchanged) and returns the per-key rule counts.
+    Each fact table is joined to the accounts once and written once, to
+    ``checked/<table>`` partitioned by ``passed``: the ``passed=false``
+    partition is the quarantine (rows with their broken rules), the
+    ``passed=true`` partition the rows passed on unchanged. Returns the
+    per-key rule counts over the quarantine.
     """
     base = BaseTables.read(spark, data_dir)
     facts = {"usage_monthly": base.usage, "support_monthly": base.support, "billing_monthly": base.billing}
-    result = validation.validate_facts(facts, base.accounts)
     root = output_root(spark, data_dir)
-    for table in facts:
-        writers.write_table(result.quarantine[table], f"{root}/quarantine/{table}")
-        writers.write_table(result.clean[table], f"{root}/validated/{table}")
-    written = validation.ValidationResult(
-        {t: spark.read.parquet(f"{root}/quarantine/{t}") for t in facts},
-        {t: spark.read.parquet(f"{root}/validated/{t}") for t in facts},
-    )
-    return written.summary()
+    quarantine, clean = {}, {}
+    for table, df in facts.items():
+        path = f"{root}/checked/{table}"
+        flagged = validation.flag_rows(df, base.accounts, table).withColumn("passed", F.size("broken_rules") == 0)
+        writers.write_table(flagged, path, partition_by=("passed",))
+        quarantine[table], clean[table] = validation.split_flagged(spark.read.parquet(path), df.columns)
+    return validation.ValidationResult(quarantine, clean).summary()

@@ -68,12 +68,8 @@ def _nan_to_null(c: str, t: T.DataType) -> Column:
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table with ``schema``: checked, in schema order, NaN as null."""
     if fmt == "parquet":
-        stored = spark.read.parquet(path).schema
-        check_schema(stored, schema, path)
-        read_schema = T.StructType(
-            [T.StructField(f.name, stored[f.name].dataType, True) for f in schema.fields]
-        )
-        df = spark.read.schema(read_schema).parquet(path)
+        df = spark.read.parquet(path)
+        check_schema(df.schema, schema, path)
     elif fmt == "csv":
         header = spark.read.option("header", True).csv(path).schema
         check_schema(
