@@ -98,6 +98,22 @@ def fit_scaler(inputs: DataFrame, features: tuple[str, ...]) -> Scaler:
     )
 
 
+def input_stats(inputs: DataFrame, settings: ModelSettings = ModelSettings()) -> tuple[Scaler, dict[int, int]]:
+    """Scaler statistics and the account count per class, in one aggregate."""
+    aggs = []
+    for f in settings.features:
+        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+    label = F.col(settings.label)
+    aggs += [F.count_if(label == 0).alias("n0"), F.count_if(label == 1).alias("n1")]
+    row = inputs.agg(*aggs).first()
+    scaler = Scaler(
+        settings.features,
+        tuple(float(row[f"m_{f}"] or 0.0) for f in settings.features),
+        tuple(float(row[f"s_{f}"] or 0.0) for f in settings.features),
+    )
+    return scaler, {0: int(row["n0"]), 1: int(row["n1"])}
+
+
 def standardize(inputs: DataFrame, scaler: Scaler, label: str = "is_churned") -> DataFrame:
     """company_id, one ``z_<feature>`` column per feature, and the label."""
     return inputs.select(
@@ -127,7 +143,9 @@ def split_key(seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("company_id")))
 
 
-def stratified_split(inputs: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+def stratified_split(
+    inputs: DataFrame, settings: ModelSettings = ModelSettings(), class_counts: dict[int, int] | None = None
+) -> DataFrame:
     """Add ``in_test``: the first quota accounts of each class in hash order.
 
     Accounts are ranked by (md5 key, company_id) within their class. A window
@@ -138,7 +156,9 @@ def stratified_split(inputs: DataFrame, settings: ModelSettings = ModelSettings(
     does not depend on row order or partitioning.
     """
     label = settings.label
-    counts = {r[label]: r["n"] for r in inputs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = class_counts
+    if counts is None:
+        counts = {r[label]: r["n"] for r in inputs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = holdout_quotas(int(counts.get(0, 0)), int(counts.get(1, 0)), settings.test_size)
     width = max(1, math.ceil(math.log(settings.split_buckets, 16)))
     keyed = inputs.withColumn("_h", split_key(settings.seed)).withColumn(
@@ -179,8 +199,20 @@ def class_weights(split: DataFrame, label: str = "is_churned") -> DataFrame:
     ).select(label, "n_train", "weight").orderBy(label)
 
 
+def training_weights(class_counts: dict[int, int], test_size: float) -> dict[int, tuple[int, float | None]]:
+    """(training accounts, balanced weight) per class, from the class counts and holdout quotas."""
+    quota = holdout_quotas(class_counts.get(0, 0), class_counts.get(1, 0), test_size)
+    n_train = {c: class_counts.get(c, 0) - quota[c] for c in (0, 1)}
+    total = n_train[0] + n_train[1]
+    return {c: (n, total / (2 * n) if n > 0 else None) for c, n in n_train.items()}
+
+
 def fit_churn_model(
-    zscores: DataFrame, split: DataFrame, scaler: Scaler, settings: ModelSettings = ModelSettings()
+    zscores: DataFrame,
+    split: DataFrame,
+    scaler: Scaler,
+    settings: ModelSettings = ModelSettings(),
+    class_counts: dict[int, int] | None = None,
 ) -> ChurnModel:
     """Weighted, L2-penalised logistic regression on the training accounts.
 
@@ -191,8 +223,10 @@ def fit_churn_model(
     """
     label = settings.label
     feats = [f"z_{f}" for f in settings.features]
-    weights = class_weights(split, label)
-    w_rows = {r[label]: (r["n_train"], r["weight"]) for r in weights.collect()}
+    if class_counts is not None:
+        w_rows = training_weights(class_counts, settings.test_size)
+    else:
+        w_rows = {r[label]: (r["n_train"], r["weight"]) for r in class_weights(split, label).collect()}
     if any(w is None for _, w in w_rows.values()):
         raise ValueError("both classes need training accounts to fit the churn model")
     sum_w = sum(n * w for n, w in w_rows.values())

@@ -41,10 +41,10 @@ def fit(health: DataFrame, settings: ModelSettings = ModelSettings(), already_cu
     if not already_cut:
         health = cut_lineage(health)
     inputs = model.model_inputs(health, settings)
-    scaler = model.fit_scaler(inputs, settings.features)
+    scaler, counts = model.input_stats(inputs, settings)
     zscores = model.standardize(inputs, scaler, settings.label)
-    split = cut_lineage(model.stratified_split(inputs, settings).select("company_id", settings.label, "in_test"))
-    fitted = model.fit_churn_model(zscores, split, scaler, settings)
+    split = cut_lineage(model.stratified_split(inputs, settings, counts).select("company_id", settings.label, "in_test"))
+    fitted = model.fit_churn_model(zscores, split, scaler, settings, counts)
     return ModelRun(health, zscores, split, fitted, settings)
 
 
