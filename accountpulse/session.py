@@ -6,6 +6,8 @@ in what is unset. ``local_session`` is for development and tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution (join strategy, partition
@@ -59,10 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Used before iterative or multi-action work (the model fit), so a lost
-    executor re-reads the checkpoint instead of re-running the whole plan.
+    executor re-reads the table instead of re-running the whole plan. A
+    reliable ``DataFrame.checkpoint`` would compute the plan twice (once for
+    its count, once for the checkpoint write); a written table computes it
+    once and keeps the columnar layout.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir().rstrip("/")
+    path = f"{root}/lineage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
