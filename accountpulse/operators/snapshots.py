@@ -22,13 +22,22 @@ from accountpulse.operators import current, health
 from accountpulse.operators.lifecycle import _as_date, account_month_spine
 
 
-def _as_of(rows: DataFrame, aggs: dict[str, F.Column], end: F.Column, start: F.Column, n: int) -> DataFrame:
-    """Trailing-frame aggregates per row, expanded over the months each row is latest."""
+def _as_of(
+    rows: DataFrame, aggs: dict[str, F.Column], end: F.Column, start: F.Column, n: int, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Trailing-frame aggregates per row, expanded over the months each row is latest.
+
+    ``keep`` names columns of the row itself to carry along unchanged.
+    """
     by_month = Window.partitionBy("company_id").orderBy("month")
     frame = by_month.rowsBetween(-(n - 1), 0)
-    with_aggs = rows.select("company_id", "month", *[a.over(frame).alias(k) for k, a in aggs.items()],
-                            F.col("active_users").alias("_last") if "active_users" in rows.columns else F.lit(None).alias("_last"),
-                            F.lead("month").over(by_month).alias("_next"))
+    with_aggs = rows.select(
+        "company_id",
+        "month",
+        *[a.over(frame).alias(k) for k, a in aggs.items()],
+        *keep,
+        F.lead("month").over(by_month).alias("_next"),
+    )
     last_month = F.least(F.coalesce(F.add_months(F.col("_next"), -1), end), end)
     first_month = F.greatest(F.col("month"), start)
     return (
@@ -69,8 +78,8 @@ def monthly_health_snapshots(
             "_rows": F.count(F.lit(1)),
             "_first": F.first("active_users"),
         },
-        end, start, n,
-    ).withColumn(
+        end, start, n, keep=("active_users",),
+    ).withColumnRenamed("active_users", "_last").withColumn(
         "usage_trend_pct",
         F.when(
             (F.col("_rows") >= 2) & F.col("_first").isNotNull() & F.col("_last").isNotNull() & (F.col("_first") != 0),

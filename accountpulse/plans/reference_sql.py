@@ -115,26 +115,34 @@ LEFT JOIN ({BILLING_FEATURES}) b USING (company_id)
 LEFT JOIN ({USAGE_TREND}) t USING (company_id)
 """
 
-HEALTH_DIMENSIONS = f"""
-SELECT company_id,
+def _dimensions(source: str, keys: str) -> str:
+    return f"""
+SELECT {keys},
   0.65e0 * ({_clip("seat_utilization")} * 100) + 0.35e0 * ({_clip("avg_features_used / 12.0e0")} * 100) AS product_health,
   0.5e0 * ({_clip("(72.0e0 - avg_resolution_hours) / 68.0e0")} * 100)
     + 0.5e0 * ({_clip("1.0e0 - sla_breach_rate")} * 100) AS support_health,
   0.6e0 * ({_clip("(30.0e0 - avg_payment_delay) / 30.0e0")} * 100)
     + 0.4e0 * (CASE WHEN payment_failures > 0 THEN 40.0e0 ELSE 100.0e0 END) AS billing_health,
   {_clip("usage_trend_pct + 0.5e0")} * 100 AS trend_health
-FROM ({ACCOUNT_FEATURE_JOIN})
+FROM ({source})
 """
 
+
+HEALTH_DIMENSIONS = _dimensions(ACCOUNT_FEATURE_JOIN, "company_id")
+
 _SCORE = "0.40e0 * product_health + 0.25e0 * support_health + 0.20e0 * billing_health + 0.15e0 * trend_health"
 
-HEALTH_SCORES = f"""
-SELECT company_id, {_r(_SCORE, 1)} AS health_score,
+def _scores(dimensions: str, keys: str) -> str:
+    return f"""
+SELECT {keys}, {_r(_SCORE, 1)} AS health_score,
        CASE WHEN {_r(_SCORE, 1)} < 40 THEN 'At-Risk' WHEN {_r(_SCORE, 1)} < 70 THEN 'Stable' ELSE 'Healthy' END
          AS health_segment
-FROM ({HEALTH_DIMENSIONS})
+FROM ({dimensions})
 """
 
+
+HEALTH_SCORES = _scores(HEALTH_DIMENSIONS, "company_id")
+
 BUILD_HEALTH_FEATURES = f"""
 SELECT c.company_id, c.company_name, c.industry, c.company_size, c.region, c.plan_tier,
        coalesce(c.seats_licensed, 0)::BIGINT AS seats_licensed, coalesce(c.mrr, 0)::BIGINT AS mrr, c.signup_date,
@@ -372,6 +380,53 @@ FROM companies c JOIN ({LABEL_CHURN}) l USING (company_id)
 """
 
 
+def _latest_upto(current_sql: str, cols: str) -> str:
+    """For every spine month, the account's latest three current rows at or before it."""
+    return f"""
+SELECT s.company_id, s.month AS spine_month, {cols},
+       row_number() OVER (PARTITION BY s.company_id, s.month ORDER BY f.month DESC) AS rk
+FROM ({ACCOUNT_MONTH_SPINE}) s JOIN ({current_sql}) f ON f.company_id = s.company_id AND f.month <= s.month
+QUALIFY rk <= 3"""
+
+
+_SNAP_FEATURES = f"""
+WITH u AS (
+  SELECT company_id, spine_month, avg(active_users) AS avg_active_users, avg(features_used) AS avg_features_used,
+         CASE WHEN count(*) >= 2 AND arg_min_null(active_users, month) IS NOT NULL
+                   AND arg_max_null(active_users, month) IS NOT NULL AND arg_min_null(active_users, month) <> 0
+              THEN (arg_max_null(active_users, month) - arg_min_null(active_users, month))::DOUBLE
+                   / arg_min_null(active_users, month)
+              ELSE 0.0e0 END AS usage_trend_pct
+  FROM ({_latest_upto(CURRENT_USAGE_MONTHLY, "f.month, f.active_users, f.features_used")}) GROUP BY 1, 2),
+s AS (
+  SELECT company_id, spine_month, avg(avg_resolution_hours) AS avg_resolution_hours,
+         CASE WHEN coalesce(sum(tickets_raised), 0) > 0
+              THEN coalesce(sum(tickets_breached_sla), 0)::DOUBLE / sum(tickets_raised) ELSE 0.0e0 END AS sla_breach_rate
+  FROM ({_latest_upto(CURRENT_SUPPORT_MONTHLY, "f.month, f.tickets_raised, f.avg_resolution_hours, f.tickets_breached_sla")})
+  GROUP BY 1, 2),
+b AS (
+  SELECT company_id, spine_month, avg(payment_delay_days)::DOUBLE AS avg_payment_delay,
+         coalesce(sum(payment_failed), 0) AS payment_failures
+  FROM ({_latest_upto(CURRENT_BILLING_MONTHLY, "f.month, f.payment_delay_days, f.payment_failed")}) GROUP BY 1, 2)
+SELECT sp.company_id, sp.month,
+       CASE WHEN coalesce(c.seats_licensed, 0) > 0
+            THEN coalesce(u.avg_active_users, 0.0e0) / c.seats_licensed ELSE 0.0e0 END AS seat_utilization,
+       coalesce(u.avg_features_used, 0.0e0) AS avg_features_used,
+       coalesce(s.avg_resolution_hours, 0.0e0) AS avg_resolution_hours,
+       coalesce(s.sla_breach_rate, 0.0e0) AS sla_breach_rate,
+       coalesce(b.avg_payment_delay, 0.0e0) AS avg_payment_delay,
+       coalesce(b.payment_failures, 0) AS payment_failures,
+       coalesce(u.usage_trend_pct, 0.0e0) AS usage_trend_pct
+FROM ({ACCOUNT_MONTH_SPINE}) sp
+JOIN companies c ON c.company_id = sp.company_id
+LEFT JOIN u ON u.company_id = sp.company_id AND u.spine_month = sp.month
+LEFT JOIN s ON s.company_id = sp.company_id AND s.spine_month = sp.month
+LEFT JOIN b ON b.company_id = sp.company_id AND b.spine_month = sp.month
+"""
+
+MONTHLY_HEALTH_SNAPSHOTS = _scores(_dimensions(_SNAP_FEATURES, "company_id, month"), "company_id, month")
+
+
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
     return f"""
@@ -460,6 +515,7 @@ QUERIES: dict[str, str] = {
     "truncate_usage_at_churn": TRUNCATE_USAGE_AT_CHURN,
     "prepare_lifecycle_tables": PREPARE_LIFECYCLE_TABLES,
     "fact_validation": FACT_VALIDATION,
+    "monthly_health_snapshots": MONTHLY_HEALTH_SNAPSHOTS,
     "health_validation_report": HEALTH_VALIDATION_REPORT,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,

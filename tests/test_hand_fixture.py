@@ -3,7 +3,8 @@
 The expected values follow from the scoring formulas by hand: a dropped
 fourth-latest row, a short history, a single row, a zero first month, an
 account without facts, one without seats and ties in rounding, and calendar
-gaps with utilisation above 1.
+gaps with utilisation above 1. The accounts and their facts are made up
+for the test.
 """
 
 from __future__ import annotations

@@ -30,7 +30,9 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(actual, expected, rel=1e-9 if name not in LOOSE else 1e-7)
 
 
-@pytest.mark.parametrize("name", ["build_health_features", "churn_by_segment", "holdout_split", "fact_validation"])
+@pytest.mark.parametrize(
+    "name", ["build_health_features", "churn_by_segment", "holdout_split", "fact_validation", "monthly_health_snapshots"]
+)
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
     actual = spark_frame(JOBS[name](spark, sf001))
     expected = duck_frame(sf001, QUERIES[name])
