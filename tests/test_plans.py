@@ -81,3 +81,39 @@ def test_scans_read_only_the_needed_columns(at_scale, sf0001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "churn_events" in line]
     assert scans and all("reason" not in line.split("ReadSchema:")[1] for line in scans)
     assert all("recorded_at" not in line.split("ReadSchema:")[1] for line in scans)
+
+
+def test_hot_account_is_split_across_tasks_in_fact_joins(spark, sf001):
+    """The re-sent account makes one join partition far larger than the rest.
+
+    With thresholds scaled down to the test data and the facts spread over
+    several map tasks (as many files would be), adaptive execution splits
+    that partition in both joins of raw facts to the account table.
+    """
+    from accountpulse.operators import lifecycle, validation
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        base = BaseTables.read(spark, sf001)
+        usage = base.usage.repartition(16)
+        for df in (validation.flag_rows(usage, base.accounts, "usage_monthly"), lifecycle.truncate_at_churn(usage, base.accounts)):
+            df.collect()
+            assert "SortMergeJoin(skew=true)" in plan_of(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
