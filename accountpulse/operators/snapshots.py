@@ -129,3 +129,22 @@ def monthly_health_snapshots(
     ).withColumn("seat_utilization", guarded_ratio("avg_active_users", "seats_licensed"))
     scored = health.with_health_score(health.with_dimensions(filled, weights), weights, cuts)
     return scored.select("company_id", "month", "health_score", "health_segment")
+
+
+def segment_transitions(snapshots: DataFrame) -> DataFrame:
+    """Accounts moving from one health segment to another between consecutive months.
+
+    One row per (month, from_segment, to_segment) that occurs, counting the
+    accounts whose segment in ``month`` is ``to_segment`` and in the month
+    before was ``from_segment``; staying in a segment counts as a transition
+    to itself. An account's first month has no previous segment and is not
+    counted. The window is partitioned by account, so no task holds more than
+    one account's months.
+    """
+    by_account = Window.partitionBy("company_id").orderBy("month")
+    moved = snapshots.select(
+        "month",
+        F.lag("health_segment").over(by_account).alias("from_segment"),
+        F.col("health_segment").alias("to_segment"),
+    ).where(F.col("from_segment").isNotNull())
+    return moved.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("n_accounts"))

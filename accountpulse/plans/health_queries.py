@@ -160,3 +160,8 @@ def health_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_health_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     base = BaseTables.read(spark, data_dir)
     return snapshots.monthly_health_snapshots(base.accounts, base.usage, base.support, base.billing)
+
+
+def health_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month movement of accounts between health segments."""
+    return snapshots.segment_transitions(monthly_health_snapshots(spark, data_dir))

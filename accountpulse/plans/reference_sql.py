@@ -426,6 +426,15 @@ LEFT JOIN b ON b.company_id = sp.company_id AND b.spine_month = sp.month
 
 MONTHLY_HEALTH_SNAPSHOTS = _scores(_dimensions(_SNAP_FEATURES, "company_id, month"), "company_id, month")
 
+HEALTH_SEGMENT_TRANSITIONS = f"""
+SELECT month, from_segment, to_segment, count(*)::BIGINT AS n_accounts
+FROM (SELECT month, lag(health_segment) OVER (PARTITION BY company_id ORDER BY month) AS from_segment,
+             health_segment AS to_segment
+      FROM ({MONTHLY_HEALTH_SNAPSHOTS}))
+WHERE from_segment IS NOT NULL
+GROUP BY month, from_segment, to_segment
+"""
+
 
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
@@ -516,6 +525,7 @@ QUERIES: dict[str, str] = {
     "prepare_lifecycle_tables": PREPARE_LIFECYCLE_TABLES,
     "fact_validation": FACT_VALIDATION,
     "monthly_health_snapshots": MONTHLY_HEALTH_SNAPSHOTS,
+    "health_segment_transitions": HEALTH_SEGMENT_TRANSITIONS,
     "health_validation_report": HEALTH_VALIDATION_REPORT,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
