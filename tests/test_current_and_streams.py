@@ -105,3 +105,24 @@ def test_health_stream_matches_batch_job(spark, odd, tmp_path):
     expected = health_features(base)
     assert out.columns == expected.columns
     assert rows(out) == rows(expected)
+
+
+def test_current_usage_stream_resumes_with_only_new_deliveries(spark, odd, tmp_path):
+    usage = readers.read_monthly(spark, odd, "usage")
+    staged = str(tmp_path / "staged")
+    _split_into_files(spark, usage, staged, 4)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    src = tmp_path / "deliveries"
+    src.mkdir()
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    half = len(files) // 2
+    for name in files[:half]:
+        os.link(os.path.join(staged, name), src / name)
+    first = rows(run_current_stream(spark, str(src), "usage_monthly", table, ckpt, max_files_per_batch=1))
+    seen = readers.read_table(spark, str(src), schemas.USAGE_MONTHLY)
+    assert first == rows(current.current_rows(seen, "usage_monthly"))
+    for name in files[half:]:
+        os.link(os.path.join(staged, name), src / name)
+    # the restart reads only the files that arrived after the stop
+    final = run_current_stream(spark, str(src), "usage_monthly", table, ckpt, max_files_per_batch=1)
+    assert rows(final) == rows(current.current_rows(usage, "usage_monthly"))
