@@ -59,7 +59,8 @@ def check_schema(stored: T.StructType, wanted: T.StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def _nan_to_null(c: str, t: T.DataType) -> Column:
+def _as_declared(c: str, t: T.DataType) -> Column:
+    """Column ``c`` with its declared type; a NaN double becomes null."""
     if isinstance(t, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(F.col(c)), F.lit(None).cast(t)).otherwise(F.col(c)).alias(c)
     return F.col(c).cast(t).alias(c) if isinstance(t, T.TimestampType) else F.col(c)
@@ -86,7 +87,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         )
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return df.select([_nan_to_null(f.name, f.dataType) for f in schema.fields])
+    return df.select([_as_declared(f.name, f.dataType) for f in schema.fields])
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
@@ -150,4 +151,4 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = stream_source(path)
     df = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
-    return df.select([_nan_to_null(f.name, f.dataType) for f in schema.fields])
+    return df.select([_as_declared(f.name, f.dataType) for f in schema.fields])

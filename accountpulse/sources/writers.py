@@ -8,6 +8,7 @@ old month costs one partition, not the table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
     The row count is observed during the write itself, so no second pass runs.
     """
-    obs = Observation(f"rows_{abs(hash(path))}")
+    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     writer = observed.write.mode("overwrite")
     if partition_by:
