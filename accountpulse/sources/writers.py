@@ -107,7 +107,8 @@ def upsert_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
             merged = kept.select(*cols, KEY_BUCKET).unionByName(incoming)
         else:
             merged = incoming
-        overwrite_partitions(merged, path, (KEY_BUCKET,))
+        # one task, and so one file, per bucket
+        overwrite_partitions(merged.repartition(buckets, KEY_BUCKET), path, (KEY_BUCKET,))
     finally:
         incoming.unpersist()
 
