@@ -115,3 +115,24 @@ def truncate_at_churn(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         .where(F.col("_churn").isNull() | (F.col("month") <= F.col("_churn")))
         .select(*cols)
     )
+
+
+def events_by_month(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Lifecycle events of known accounts per month and type.
+
+    The type is compared without case or padding. ``n_logged`` counts the
+    event rows as entered, ``n_accounts`` the distinct accounts; an event
+    logged twice under two ids raises the first but not the second. The
+    distinct count is exact: rows are first reduced to one per (month, type,
+    account) by a partial aggregate, then counted.
+    """
+    known = accounts.select("company_id")
+    per_account = (
+        events.select("company_id", "event_month", normalized_text("event_type").alias("event_type"))
+        .join(known, "company_id", "left_semi")
+        .groupBy("event_month", "event_type", "company_id")
+        .agg(F.count(F.lit(1)).alias("_logged"))
+    )
+    return per_account.groupBy("event_month", "event_type").agg(
+        F.sum("_logged").cast("bigint").alias("n_logged"), F.count(F.lit(1)).alias("n_accounts")
+    )

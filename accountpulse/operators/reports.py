@@ -219,18 +219,22 @@ DIMENSION_NAMES = (
 )
 
 
-def health_drivers(health: DataFrame, groupings: Sequence[str] = DRIVER_GROUPINGS) -> DataFrame:
-    """Mean dimension scores and the weakest dimension, overall and per attribute.
+def by_groupings(df: DataFrame, groupings: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each row once per grouping (overall plus one per attribute), with its group value.
 
-    Each account row is expanded into one row per grouping (like GROUPING
-    SETS), then a single aggregate runs with partial aggregation, so the data
-    is scanned once for all groupings.
+    Like GROUPING SETS: an aggregate over (grouping, group_value) afterwards
+    scans the data once for all groupings and aggregates partially before
+    its shuffle. The overall grouping has a null group value; a null
+    attribute value forms its own group.
     """
     sets = [F.struct(F.lit("overall").alias("grouping"), F.lit(None).cast("string").alias("group_value"))]
     sets += [F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value")) for g in groupings]
-    expanded = health.select(F.explode(F.array(*sets)).alias("_g"), *[c for _, c in DIMENSION_NAMES]).select(
-        "_g.grouping", "_g.group_value", *[c for _, c in DIMENSION_NAMES]
-    )
+    return df.select(F.explode(F.array(*sets)).alias("_g"), *columns).select("_g.grouping", "_g.group_value", *columns)
+
+
+def health_drivers(health: DataFrame, groupings: Sequence[str] = DRIVER_GROUPINGS) -> DataFrame:
+    """Mean dimension scores and the weakest dimension, overall and per attribute."""
+    expanded = by_groupings(health, groupings, [c for _, c in DIMENSION_NAMES])
     agg = expanded.groupBy("grouping", "group_value").agg(
         F.count(F.lit(1)).alias("n_companies"), *[F.avg(c).alias(f"avg_{c}") for _, c in DIMENSION_NAMES]
     )
@@ -242,6 +246,24 @@ def health_drivers(health: DataFrame, groupings: Sequence[str] = DRIVER_GROUPING
     return agg.withColumn("weakest_dimension", weakest)
 
 
+def expansion_by_segment(scored: DataFrame, groupings: Sequence[str] = DRIVER_GROUPINGS) -> DataFrame:
+    """Expansion-ready accounts and their revenue, overall and per attribute.
+
+    n_accounts counts all accounts of the group, churned included; n_ready
+    and ready_mrr cover the Expansion-Ready ones; avg_expansion_score is the
+    unrounded mean score of the group.
+    """
+    ready = F.col("expansion_flag") == EXPANSION_READY
+    expanded = by_groupings(scored, groupings, ["expansion_flag", "expansion_score", "mrr"])
+    return expanded.groupBy("grouping", "group_value").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.count_if(ready).alias("n_ready"),
+        F.coalesce(F.sum(F.when(ready, F.col("mrr"))), F.lit(0)).cast("bigint").alias("ready_mrr"),
+        (F.coalesce(F.sum(F.when(ready, F.col("mrr"))), F.lit(0)) * 12).cast("bigint").alias("ready_arr"),
+        F.avg("expansion_score").alias("avg_expansion_score"),
+    )
+
+
 def feature_collinearity(health: DataFrame, features: Sequence[str] = CANDIDATE_FEATURES) -> DataFrame:
     """Pearson correlation of every pair of candidate features, in one pass."""
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]

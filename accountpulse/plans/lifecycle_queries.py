@@ -32,6 +32,11 @@ def truncate_usage_at_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.truncate_at_churn(readers.read_monthly(spark, data_dir, "usage"), readers.read_accounts(spark, data_dir))
 
 
+def churn_events_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle events per month and type: rows as logged and distinct accounts."""
+    return lifecycle.events_by_month(readers.read_accounts(spark, data_dir), readers.read_churn_events(spark, data_dir))
+
+
 def write_lifecycle_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Relabel accounts from cancellations, cut facts after the new churn month, write all four.
 

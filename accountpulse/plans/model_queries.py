@@ -137,6 +137,10 @@ def expansion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.expansion_targets(_scored(spark, data_dir), k=25)
 
 
+def expansion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.expansion_by_segment(_scored(spark, data_dir))
+
+
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.executive_overview(_scored(spark, data_dir))
 

@@ -368,6 +368,14 @@ SELECT c.company_id, CASE WHEN q.churn_month IS NULL THEN 0 ELSE 1 END::INTEGER
 FROM companies c LEFT JOIN q USING (company_id)
 """
 
+CHURN_EVENTS_MONTHLY = """
+WITH e AS (
+  SELECT e.company_id, e.event_month, lower(trim(e.event_type)) AS event_type
+  FROM churn_events e WHERE e.company_id IN (SELECT company_id FROM companies))
+SELECT event_month, event_type, count(*)::BIGINT AS n_logged, count(DISTINCT company_id)::BIGINT AS n_accounts
+FROM e GROUP BY event_month, event_type
+"""
+
 TRUNCATE_USAGE_AT_CHURN = """
 SELECT u.* FROM usage_monthly u JOIN companies c ON u.company_id = c.company_id
 WHERE c.churn_month IS NULL OR u.month <= c.churn_month
@@ -522,6 +530,7 @@ QUERIES: dict[str, str] = {
     "list_price_mrr": LIST_PRICE_MRR,
     "label_churn": LABEL_CHURN,
     "truncate_usage_at_churn": TRUNCATE_USAGE_AT_CHURN,
+    "churn_events_monthly": CHURN_EVENTS_MONTHLY,
     "prepare_lifecycle_tables": PREPARE_LIFECYCLE_TABLES,
     "fact_validation": FACT_VALIDATION,
     "monthly_health_snapshots": MONTHLY_HEALTH_SNAPSHOTS,

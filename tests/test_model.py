@@ -146,3 +146,20 @@ def test_stored_model_rescores_identically(spark, run, tmp_path):
     a = sorted(tuple(r) for r in model_job.rescore(run.health, run.model).collect())
     b = sorted(tuple(r) for r in model_job.rescore(run.health, stored).collect())
     assert a == b
+
+
+def test_expansion_by_segment_agrees_with_the_portfolio_reports(run):
+    from accountpulse.operators import reports
+
+    scored = model_job.score(run.health, run.model)
+    seg = reports.expansion_by_segment(scored).collect()
+    ready = reports.expansion_ready_count(scored).first()["n_ready"]
+    revenue = reports.expansion_revenue(scored).first()
+    overall = [r for r in seg if r["grouping"] == "overall"]
+    assert len(overall) == 1
+    assert overall[0]["n_ready"] == ready and overall[0]["ready_mrr"] == revenue["expansion_mrr"]
+    assert overall[0]["ready_arr"] == revenue["expansion_arr"]
+    for grouping in ("industry", "company_size", "region", "plan_tier"):
+        rows = [r for r in seg if r["grouping"] == grouping]
+        assert sum(r["n_ready"] for r in rows) == ready
+        assert sum(r["n_accounts"] for r in rows) == overall[0]["n_accounts"]
