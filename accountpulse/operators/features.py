@@ -94,7 +94,9 @@ def join_features(
     grow with the number of accounts, so none is forced to broadcast.
     """
     wide = (
-        accounts.join(usage.select("company_id", "avg_active_users", "avg_features_used", "usage_trend_pct"), "company_id", "left")
+        accounts.join(
+            usage.select("company_id", "avg_active_users", "avg_features_used", "usage_trend_pct"), "company_id", "left"
+        )
         .join(support.select("company_id", "avg_resolution_hours", "sla_breach_rate"), "company_id", "left")
         .join(billing.select("company_id", "avg_payment_delay", "payment_failures"), "company_id", "left")
     )

@@ -116,5 +116,6 @@ def health_table(scored: DataFrame) -> DataFrame:
     ``health_score`` is already at one decimal and is kept as it is; null
     ``mrr`` becomes 0 like the other filled columns.
     """
-    out = scored.withColumns({c: r2(c) for c in ROUNDED_TO_TWO} | {"mrr": F.coalesce(F.col("mrr"), F.lit(0)).cast("bigint")})
+    rounded = {c: r2(c) for c in ROUNDED_TO_TWO}
+    out = scored.withColumns(rounded | {"mrr": F.coalesce(F.col("mrr"), F.lit(0)).cast("bigint")})
     return out.select(*HEALTH_COLUMNS)

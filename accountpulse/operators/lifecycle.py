@@ -58,7 +58,9 @@ def account_month_spine(accounts: DataFrame, anchor: str | dt.date = "2025-01-01
 def list_price_mrr(accounts: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Seats times the seat price of the account's tier (case and padding ignored)."""
     card = broadcast_if_small(
-        rate_card.select(normalized_text("plan_tier").alias("_tier"), F.col("seat_price").cast("bigint").alias("seat_price"))
+        rate_card.select(
+            normalized_text("plan_tier").alias("_tier"), F.col("seat_price").cast("bigint").alias("seat_price")
+        )
     )
     return (
         accounts.select("company_id", "plan_tier", "seats_licensed", normalized_text("plan_tier").alias("_tier"))

@@ -75,9 +75,8 @@ class ChurnModel:
             tuple(float(by_term[f]["mean"]) for f in features),
             tuple(float(by_term[f]["std"]) for f in features),
         )
-        return ChurnModel(
-            scaler, tuple(float(by_term[f]["coefficient"]) for f in features), float(by_term["intercept"]["coefficient"])
-        )
+        coefficients = tuple(float(by_term[f]["coefficient"]) for f in features)
+        return ChurnModel(scaler, coefficients, float(by_term["intercept"]["coefficient"]))
 
 
 def model_inputs(health: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:

@@ -18,6 +18,13 @@ from accountpulse.config import AT_RISK, CANDIDATE_FEATURES, EXPANSION_READY
 from accountpulse.functions.expressions import pearson, r1, r2, r3
 
 
+def figures(df: DataFrame, section: str, name: F.Column, value: F.Column) -> DataFrame:
+    """``df`` as (section, name, value) rows of a summary table, value as a double."""
+    return df.select(
+        F.lit(section).alias("section"), name.cast("string").alias("name"), value.cast("double").alias("value")
+    )
+
+
 def filter_accounts(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly."""
     return df.where(F.col(column) == F.lit(value))
@@ -40,7 +47,10 @@ def sample_account(accounts: DataFrame) -> DataFrame:
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table, each a distributed count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -286,7 +296,8 @@ def expansion_targets(scored: DataFrame, k: int = 25) -> DataFrame:
     top = filter_accounts(scored, "expansion_flag", EXPANSION_READY).orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.withColumn("rank", rank).select(
-        "rank", "company_id", "company_name", "expansion_score", "mrr", "health_score", "churn_probability", "action_quadrant"
+        "rank", "company_id", "company_name", "expansion_score", "mrr", "health_score", "churn_probability",
+        "action_quadrant",
     )
 
 

@@ -119,7 +119,10 @@ def monthly_health_snapshots(
         .join(s, ["company_id", "month"], "left")
         .join(b, ["company_id", "month"], "left")
     )
-    doubles = ("avg_active_users", "avg_features_used", "usage_trend_pct", "avg_resolution_hours", "sla_breach_rate", "avg_payment_delay")
+    doubles = (
+        "avg_active_users", "avg_features_used", "usage_trend_pct",
+        "avg_resolution_hours", "sla_breach_rate", "avg_payment_delay",
+    )
     filled = joined.withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in doubles}
         | {

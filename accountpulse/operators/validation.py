@@ -35,13 +35,17 @@ def _rule_flags(table: str) -> dict[str, F.Column]:
 def flag_rows(facts: DataFrame, accounts: DataFrame, table: str) -> DataFrame:
     """``facts`` with ``broken_rules``, the array of rules each row breaks."""
     known = accounts.select(
-        F.col("company_id"), F.lit(True).alias("_known"), F.col("signup_date").alias("_signup"), F.col("churn_month").alias("_churn")
+        F.col("company_id"),
+        F.lit(True).alias("_known"),
+        F.col("signup_date").alias("_signup"),
+        F.col("churn_month").alias("_churn"),
     )
     flags = _rule_flags(table)
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(rule)) for rule, cond in flags.items()]), lambda r: r.isNotNull()
     )
-    return facts.join(known, "company_id", "left").withColumn("broken_rules", broken).drop("_known", "_signup", "_churn")
+    joined = facts.join(known, "company_id", "left")
+    return joined.withColumn("broken_rules", broken).drop("_known", "_signup", "_churn")
 
 
 @dataclass(frozen=True)

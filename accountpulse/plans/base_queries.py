@@ -73,18 +73,17 @@ def sample_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_summary(accounts: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """The data step's checks as (section, name, value) rows."""
-    counts = reports.table_row_counts(tables).select(
-        F.lit("rows").alias("section"), F.col("table_name").alias("name"), F.col("row_count").cast("double").alias("value")
-    )
+    counts = reports.figures(reports.table_row_counts(tables), "rows", F.col("table_name"), F.col("row_count"))
     portfolio = reports.portfolio_summary(accounts).select(
-        rows(("section", "name", "value"), ("portfolio", "churn_rate", F.col("churn_rate")), ("portfolio", "avg_mrr", F.col("avg_mrr")))
-    )
-    tiers = reports.churn_by_tier(accounts).select(
-        F.lit("churn_by_tier").alias("section"), F.col("plan_tier").alias("name"), F.col("churn_rate").alias("value")
-    )
-    sizes = reports.churn_by_size(accounts).select(
-        F.lit("churn_by_size").alias("section"), F.col("company_size").alias("name"), F.col("churn_rate").alias("value")
+        rows(
+            ("section", "name", "value"),
+            ("portfolio", "churn_rate", F.col("churn_rate")),
+            ("portfolio", "avg_mrr", F.col("avg_mrr")),
+        )
     )
+    rate = F.col("churn_rate")
+    tiers = reports.figures(reports.churn_by_tier(accounts), "churn_by_tier", F.col("plan_tier"), rate)
+    sizes = reports.figures(reports.churn_by_size(accounts), "churn_by_size", F.col("company_size"), rate)
     return counts.unionByName(portfolio).unionByName(tiers).unionByName(sizes)
 
 

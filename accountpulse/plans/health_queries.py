@@ -53,7 +53,8 @@ def health_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = joined_features(BaseTables.read(spark, data_dir))
-    return health.with_health_score(health.with_dimensions(joined)).select("company_id", "health_score", "health_segment")
+    scored = health.with_health_score(health.with_dimensions(joined))
+    return scored.select("company_id", "health_score", "health_segment")
 
 
 def build_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +115,8 @@ def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_summary(health_table: DataFrame) -> DataFrame:
     """The health job's checks as (section, name, value) rows."""
     names = ("section", "name", "value")
-    count = health_table.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit("rows").alias("section"), F.lit("features_health").alias("name"), "value"
-    )
+    n_rows = health_table.agg(F.count(F.lit(1)).alias("n"))
+    count = reports.figures(n_rows, "rows", F.lit("features_health"), F.col("n"))
     dist = reports.health_distribution(health_table).select(
         rows(
             names,
@@ -127,20 +127,19 @@ def validation_summary(health_table: DataFrame) -> DataFrame:
             ],
         )
     )
-    segs = reports.segment_counts(health_table).select(
-        F.lit("segment_counts").alias("section"), F.col("health_segment").alias("name"), F.col("n_companies").cast("double").alias("value")
-    )
-    by_churn = reports.health_by_churn(health_table).select(
-        F.lit("health_by_churn").alias("section"), F.col("is_churned").cast("string").alias("name"), F.col("avg_health_score").alias("value")
+    segment = F.col("health_segment")
+    segs = reports.figures(reports.segment_counts(health_table), "segment_counts", segment, F.col("n_companies"))
+    by_churn = reports.figures(
+        reports.health_by_churn(health_table), "health_by_churn", F.col("is_churned"), F.col("avg_health_score")
     )
     by_seg = reports.churn_by_segment(health_table)
-    rate = by_seg.select(F.lit("churn_rate_by_segment").alias("section"), F.col("health_segment").alias("name"), F.col("churn_rate").alias("value"))
-    n_seg = by_seg.select(F.lit("n_by_segment").alias("section"), F.col("health_segment").alias("name"), F.col("n_companies").cast("double").alias("value"))
-    corr = reports.health_churn_correlation(health_table).select(
-        F.lit("correlation").alias("section"), F.lit("health_vs_churn").alias("name"), r3("correlation").alias("value")
+    rate = reports.figures(by_seg, "churn_rate_by_segment", segment, F.col("churn_rate"))
+    n_seg = reports.figures(by_seg, "n_by_segment", segment, F.col("n_companies"))
+    corr = reports.figures(
+        reports.health_churn_correlation(health_table), "correlation", F.lit("health_vs_churn"), r3("correlation")
     )
-    revenue = reports.revenue_at_risk(health_table).select(
-        F.lit("revenue").alias("section"), F.lit("at_risk_mrr").alias("name"), F.col("at_risk_mrr").cast("double").alias("value")
+    revenue = reports.figures(
+        reports.revenue_at_risk(health_table), "revenue", F.lit("at_risk_mrr"), F.col("at_risk_mrr")
     )
     out = count
     for part in (dist, segs, by_churn, rate, n_seg, corr, revenue):

@@ -29,7 +29,8 @@ def label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_usage_at_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.truncate_at_churn(readers.read_monthly(spark, data_dir, "usage"), readers.read_accounts(spark, data_dir))
+    usage = readers.read_monthly(spark, data_dir, "usage")
+    return lifecycle.truncate_at_churn(usage, readers.read_accounts(spark, data_dir))
 
 
 def churn_events_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

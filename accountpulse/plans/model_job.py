@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountpulse.config import ExpansionWeights, ModelSettings, QuadrantCuts
-from accountpulse.operators import evaluation, expansion, model
+from accountpulse.functions.expressions import rows
+from accountpulse.operators import evaluation, expansion, model, reports
 from accountpulse.operators.health import HEALTH_COLUMNS
 from accountpulse.session import cut_lineage
 from accountpulse.sources import readers, schemas, writers
@@ -43,7 +44,8 @@ def fit(health: DataFrame, settings: ModelSettings = ModelSettings(), already_cu
     inputs = model.model_inputs(health, settings)
     scaler, counts = model.input_stats(inputs, settings)
     zscores = model.standardize(inputs, scaler, settings.label)
-    split = cut_lineage(model.stratified_split(inputs, settings, counts).select("company_id", settings.label, "in_test"))
+    split = model.stratified_split(inputs, settings, counts).select("company_id", settings.label, "in_test")
+    split = cut_lineage(split)
     fitted = model.fit_churn_model(zscores, split, scaler, settings, counts)
     return ModelRun(health, zscores, split, fitted, settings)
 
@@ -82,36 +84,30 @@ def metrics_report(run: ModelRun) -> DataFrame:
     counts = evaluation.confusion_counts(pred, run.settings.label)
     acc = evaluation.accuracy(pred, run.settings.label)
     auc = evaluation.roc_auc(pred, run.settings.label)
-    metrics = acc.select(F.lit("metrics").alias("section"), F.lit("accuracy").alias("name"), F.col("accuracy").alias("value")).unionByName(
-        auc.select(F.lit("metrics").alias("section"), F.lit("roc_auc").alias("name"), F.col("roc_auc").alias("value"))
+    metrics = reports.figures(acc, "metrics", F.lit("accuracy"), F.col("accuracy")).unionByName(
+        reports.figures(auc, "metrics", F.lit("roc_auc"), F.col("roc_auc"))
     )
     confusion = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit("confusion").alias("section"), F.lit(f"actual_{a}_predicted_{p}").alias("name"), F.col(c).cast("double").alias("value"))
-                    for a, p, c in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))
-                ]
-            )
+        rows(
+            ("section", "name", "value"),
+            *[
+                ("confusion", f"actual_{a}_predicted_{p}", F.col(c).cast("double"))
+                for a, p, c in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))
+            ],
         )
     )
     report = evaluation.report_from_counts(counts).where(F.col("row_label") != "accuracy")
     report_rows = report.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit("report").alias("section"),
-                        F.concat(F.col("row_label"), F.lit(f":{m}")).alias("name"),
-                        F.col(m).cast("double").alias("value"),
-                    )
-                    for m in ("precision", "recall", "f1", "support")
-                ]
-            )
+        rows(
+            ("section", "name", "value"),
+            *[
+                ("report", F.concat(F.col("row_label"), F.lit(f":{m}")), F.col(m).cast("double"))
+                for m in ("precision", "recall", "f1", "support")
+            ],
         )
     )
-    importance = evaluation.feature_importance(spark, run.model).select(
-        F.lit("importance").alias("section"), F.col("feature").alias("name"), F.col("coefficient").alias("value")
+    importance = reports.figures(
+        evaluation.feature_importance(spark, run.model), "importance", F.col("feature"), F.col("coefficient")
     )
     return metrics.unionByName(confusion).unionByName(report_rows).unionByName(importance)
 
@@ -124,7 +120,9 @@ class ModelOutputs:
     model_path: str
 
 
-def run_model_job(spark: SparkSession, features_path: str, out_dir: str, settings: ModelSettings = ModelSettings()) -> tuple[ModelRun, ModelOutputs]:
+def run_model_job(
+    spark: SparkSession, features_path: str, out_dir: str, settings: ModelSettings = ModelSettings()
+) -> tuple[ModelRun, ModelOutputs]:
     """Read the saved health table, fit, and write the scored table, drivers, metrics and model."""
     health = readers.read_features(spark, features_path)
     run = fit(health, settings, already_cut=True)
@@ -135,13 +133,16 @@ def run_model_job(spark: SparkSession, features_path: str, out_dir: str, setting
         f"{out_dir}/churn_model",
     )
     writers.write_table(score(run.health, run.model), outs.scored_path)
-    writers.write_table(evaluation.feature_importance(spark, run.model).coalesce(1).orderBy("rank"), outs.importance_path)
+    ranked = evaluation.feature_importance(spark, run.model).coalesce(1).orderBy("rank")
+    writers.write_table(ranked, outs.importance_path)
     writers.write_table(metrics_report(run).coalesce(1), outs.metrics_path)
     writers.write_table(run.model.terms(spark).coalesce(1), outs.model_path)
     return run, outs
 
 
-def load_model(spark: SparkSession, model_path: str, features: tuple[str, ...] = ModelSettings().features) -> model.ChurnModel:
+def load_model(
+    spark: SparkSession, model_path: str, features: tuple[str, ...] = ModelSettings().features
+) -> model.ChurnModel:
     """A stored model (term, coefficient, mean, std) ready for scoring."""
     return model.ChurnModel.from_terms(spark.read.schema(schemas.MODEL_TERMS).parquet(model_path), features)
 
@@ -154,7 +155,10 @@ def model_from_parameters(
 
 
 def rescore(
-    health: DataFrame, fitted: model.ChurnModel, weights: ExpansionWeights = ExpansionWeights(), cuts: QuadrantCuts = QuadrantCuts()
+    health: DataFrame,
+    fitted: model.ChurnModel,
+    weights: ExpansionWeights = ExpansionWeights(),
+    cuts: QuadrantCuts = QuadrantCuts(),
 ) -> DataFrame:
     """Score with a stored model, no refit: probability, expansion, flag, quadrant."""
     return score(health, fitted, weights, cuts).select(

@@ -144,7 +144,9 @@ def stream_source(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files: int | None = None
+) -> DataFrame:
     """A stream of deliveries of one table, with its fixed schema and NaN as null."""
     reader = spark.readStream.schema(schema)
     if max_files:
