@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from accountpulse.config import RECENT_ROWS, HealthWeights, SegmentCuts
-from accountpulse.functions.expressions import guarded_ratio
+from accountpulse.functions.expressions import guarded_ratio, r1
 from accountpulse.operators import current, health
 from accountpulse.operators.lifecycle import _as_date, account_month_spine
 
@@ -151,3 +151,19 @@ def segment_transitions(snapshots: DataFrame) -> DataFrame:
         F.col("health_segment").alias("to_segment"),
     ).where(F.col("from_segment").isNotNull())
     return moved.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("n_accounts"))
+
+
+def score_drift(snapshots: DataFrame, drop: float = 10.0) -> DataFrame:
+    """Month-over-month change of each account's health score.
+
+    One row per snapshot that has a previous month: the score, the previous
+    month's score, the change at one decimal, and ``sudden_drop`` when the
+    score fell by at least ``drop`` points. Partitioned by account, like the
+    snapshots themselves.
+    """
+    by_account = Window.partitionBy("company_id").orderBy("month")
+    with_previous = snapshots.select(
+        "company_id", "month", "health_score", F.lag("health_score").over(by_account).alias("previous_score")
+    ).where(F.col("previous_score").isNotNull())
+    change = r1(F.col("health_score") - F.col("previous_score"))
+    return with_previous.withColumn("change", change).withColumn("sudden_drop", F.col("change") <= -drop)

@@ -161,6 +161,11 @@ def monthly_health_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.monthly_health_snapshots(base.accounts, base.usage, base.support, base.billing)
 
 
+def health_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of every account's health score, with sudden drops flagged."""
+    return snapshots.score_drift(monthly_health_snapshots(spark, data_dir))
+
+
 def health_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month movement of accounts between health segments."""
     return snapshots.segment_transitions(monthly_health_snapshots(spark, data_dir))

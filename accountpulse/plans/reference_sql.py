@@ -434,6 +434,15 @@ LEFT JOIN b ON b.company_id = sp.company_id AND b.spine_month = sp.month
 
 MONTHLY_HEALTH_SNAPSHOTS = _scores(_dimensions(_SNAP_FEATURES, "company_id, month"), "company_id, month")
 
+HEALTH_SCORE_DRIFT = f"""
+SELECT company_id, month, health_score, previous_score, {_r("health_score - previous_score", 1)} AS change,
+       {_r("health_score - previous_score", 1)} <= -10 AS sudden_drop
+FROM (SELECT company_id, month, health_score,
+             lag(health_score) OVER (PARTITION BY company_id ORDER BY month) AS previous_score
+      FROM ({MONTHLY_HEALTH_SNAPSHOTS}))
+WHERE previous_score IS NOT NULL
+"""
+
 HEALTH_SEGMENT_TRANSITIONS = f"""
 SELECT month, from_segment, to_segment, count(*)::BIGINT AS n_accounts
 FROM (SELECT month, lag(health_segment) OVER (PARTITION BY company_id ORDER BY month) AS from_segment,
@@ -535,6 +544,7 @@ QUERIES: dict[str, str] = {
     "fact_validation": FACT_VALIDATION,
     "monthly_health_snapshots": MONTHLY_HEALTH_SNAPSHOTS,
     "health_segment_transitions": HEALTH_SEGMENT_TRANSITIONS,
+    "health_score_drift": HEALTH_SCORE_DRIFT,
     "health_validation_report": HEALTH_VALIDATION_REPORT,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,

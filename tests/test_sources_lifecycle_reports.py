@@ -209,3 +209,17 @@ def test_table_exists_sees_partitioned_tables(spark, tmp_path):
     spark.range(4).withColumn("_p", F.col("id") % 2).write.partitionBy("_p").parquet(path)
     assert writers.table_exists(spark, path)
     assert not writers.table_exists(spark, str(tmp_path / "missing"))
+
+
+def test_score_drift_flags_drops_of_ten_points_or_more(spark):
+    snaps = spark.createDataFrame(
+        [
+            ("A", dt.date(2024, 1, 1), 60.0, "Stable"),
+            ("A", dt.date(2024, 2, 1), 50.0, "Stable"),  # exactly 10 down: a sudden drop
+            ("A", dt.date(2024, 3, 1), 40.1, "Stable"),  # 9.9 down: not sudden
+            ("B", dt.date(2024, 2, 1), 70.0, "Healthy"),  # first month: no previous score
+        ],
+        "company_id string, month date, health_score double, health_segment string",
+    )
+    got = {r["month"].month: (r["change"], r["sudden_drop"]) for r in snapshots.score_drift(snaps).collect()}
+    assert got == {2: (-10.0, True), 3: (-9.9, False)}
