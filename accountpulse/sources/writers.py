@@ -75,14 +75,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    The overwrite mode is a per-write option, so concurrent jobs in the same
+    session keep their own setting.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 KEY_BUCKET = "key_bucket"
