@@ -59,10 +59,12 @@ def upsert_current(deliveries: DataFrame, path: str, table: str, spread: int | N
     cols = schema.fieldNames()
     incoming = deliveries.select(*cols)
     if writers.table_exists(spark, path):
-        existing = spark.read.schema(schema).parquet(path).select(*cols)
-        touched = incoming.select("month").distinct()
-        affected = existing.join(touched, "month", "left_semi")
-        merged = current_rows(affected.unionByName(incoming), table)
+        # the months a batch touches are few (one per calendar month), so they
+        # are collected and become a partition filter: only those month
+        # folders of the current table are read
+        months = [r["month"] for r in incoming.select("month").distinct().collect()]
+        existing = spark.read.schema(schema).parquet(path).where(F.col("month").isin(months)).select(*cols)
+        merged = current_rows(existing.unionByName(incoming), table)
     else:
         merged = current_rows(incoming, table)
     groups = spread or files_per_month(spark)

@@ -99,9 +99,10 @@ def upsert_by_key(updates: DataFrame, path: str, key: str, buckets: int = 64) ->
     incoming = updates.select(*cols).withColumn(KEY_BUCKET, bucket).persist()
     try:
         if table_exists(spark, path):
-            existing = spark.read.parquet(path)
-            touched = incoming.select(KEY_BUCKET).distinct()
-            kept = existing.join(touched, KEY_BUCKET, "left_semi").join(incoming.select(key), key, "left_anti")
+            # at most ``buckets`` values: read only the touched bucket folders
+            touched = [r[KEY_BUCKET] for r in incoming.select(KEY_BUCKET).distinct().collect()]
+            existing = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))
+            kept = existing.join(incoming.select(key), key, "left_anti")
             merged = kept.select(*cols, KEY_BUCKET).unionByName(incoming)
         else:
             merged = incoming
