@@ -126,3 +126,16 @@ def test_current_usage_stream_resumes_with_only_new_deliveries(spark, odd, tmp_p
     # the restart reads only the files that arrived after the stop
     final = run_current_stream(spark, str(src), "usage_monthly", table, ckpt, max_files_per_batch=1)
     assert rows(final) == rows(current.current_rows(usage, "usage_monthly"))
+
+
+def test_upsert_reads_only_the_months_it_touches(spark, tmp_path):
+    path = str(tmp_path / "current_usage")
+    feb = dt.date(2024, 2, 1)
+    first = spark.createDataFrame([("A", JAN, 1, 1, 1, 1, T0), ("A", feb, 2, 2, 2, 2, T0)], schemas.USAGE_MONTHLY)
+    current.upsert_current(first, path, "usage_monthly")
+    # made up for the test: an unreadable file in February's folder, which a
+    # January-only upsert must never open
+    (tmp_path / "current_usage" / "month=2024-02-01" / "part-unreadable.parquet").write_bytes(b"not parquet")
+    late = spark.createDataFrame([("A", JAN, 9, 9, 9, 9, T1)], schemas.USAGE_MONTHLY)
+    out = current.upsert_current(late, path, "usage_monthly")
+    assert [r["active_users"] for r in out.where(F.col("month") == JAN).collect()] == [9]
