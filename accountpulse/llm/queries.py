@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm import chat, mixing, packing, quality, sharding, toxicity
+from accountpulse.llm import chat, mixing, packing, quality, sharding, shingles, toxicity
 from accountpulse.session import ensure_checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +76,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in token sequences of 1024."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document by the overlap of its four-word shingles."""
+    return shingles.jaccard_components(_read(spark, data_dir, "documents"))
