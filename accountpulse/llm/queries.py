@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm import chat, mixing, packing, quality, sharding, shingles, toxicity
+from accountpulse.llm import chat, mixing, packing, passages, quality, sharding, shingles, toxicity
 from accountpulse.session import ensure_checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +81,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document by the overlap of its four-word shingles."""
     return shingles.jaccard_components(_read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that every document loses to strings of 200 bytes found elsewhere."""
+    return passages.remove_repeats(_read(spark, data_dir, "documents")).drop("kept_text")
