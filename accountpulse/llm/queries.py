@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm import chat, mixing, packing, passages, quality, sharding, shingles, toxicity
+from accountpulse.llm import chat, mixing, packing, passages, quality, sharding, shingles, toxicity, vectors
 from accountpulse.session import ensure_checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -86,3 +86,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that every document loses to strings of 200 bytes found elsewhere."""
     return passages.remove_repeats(_read(spark, data_dir, "documents")).drop("kept_text")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every vector of ``embeddings``."""
+    return vectors.near_vectors(_read(spark, data_dir, "embeddings"))
