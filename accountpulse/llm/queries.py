@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm import chat, mixing, packing, passages, quality, sharding, shingles, toxicity, vectors
+from accountpulse.llm import chat, mixing, packing, passages, private_data, quality, sharding, shingles, toxicity, vectors
 from accountpulse.session import ensure_checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -27,14 +27,22 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.repair_roles(_read(spark, data_dir, "conversations"))
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, held_out, score, predicted); documents whose key hashes to 0 modulo 5 teach nothing."""
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def toxicity_of(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(doc_id, held_out, score, predicted) and the columns ``keep``.
+
+    Documents whose key hashes to 0 modulo 5 teach nothing.
+    """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     taught = labels.where(~held_out).select(F.col("doc_id").alias("key"), F.col("toxic").alias("label"))
     model = toxicity.fit_toxicity(docs.select(F.col("doc_id").alias("key"), "text"), taught)
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    keep = keep or ["doc_id"]
+    scored = toxicity.score_toxicity(docs.select(*{"doc_id", *keep} - {"text"}, "text"), model, with_text="text" in keep)
     return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        *keep, held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
@@ -75,7 +83,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in token sequences of 1024."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack_sequences(docs, tokenizer_path())
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every vector of ``embeddings``."""
     return vectors.near_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in the text of every document."""
+    return private_data.find_private_data(_read(spark, data_dir, "documents").select("doc_id", "text"))

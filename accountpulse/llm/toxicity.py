@@ -119,11 +119,14 @@ def _scores(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([rows, pa.array(score)], ["row", "score"])
 
 
-def score_toxicity(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with ``score`` from 0 to 1; null texts count as empty."""
+def score_toxicity(docs: DataFrame, model: DataFrame, text: str = "text", with_text: bool = False) -> DataFrame:
+    """``docs`` with ``score`` from 0 to 1; null texts count as empty.
+
+    The text itself is only returned ``with_text``; a column named score is replaced.
+    """
     fitted = model.toPandas()  # a few thousand weights: at most one per coordinate
     sent = docs.sparkSession.sparkContext.broadcast((fitted["feature"].to_numpy(int), fitted["weight"].to_numpy(float)))
-    names = [c for c in docs.columns if c not in (text, "score")]
+    names = [c for c in docs.columns if c.lower() != "score" and (with_text or c != text)]
     rows = docs.select(F.struct(*names).alias("row"), F.col(text).cast("string").alias("text"))
     schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(lambda batches: _scores(batches, sent), schema).select("row.*", "score")
