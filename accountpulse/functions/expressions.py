@@ -61,7 +61,7 @@ def guarded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def normalized_text(c: Column | str) -> Column:
     """Lower-cased text without surrounding white space, for lenient matching."""
-    return F.lower(F.trim(col_or_name(c)))
+    return F.lower(F.regexp_replace(col_or_name(c), r"^\s+|\s+$", ""))
 
 
 def logistic(margin: Column) -> Column:
@@ -77,7 +77,9 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     xc = col_or_name(x).cast("double")
     yc = col_or_name(y).cast("double")
     denom = F.stddev_pop(xc) * F.stddev_pop(yc)
-    return F.when(denom > 0, F.try_divide(F.covar_pop(xc, yc), denom))
+    # Rounding can leave a constant column a tiny deviation, so its bounds decide.
+    varies = (F.min(xc) < F.max(xc)) & (F.min(yc) < F.max(yc)) & (denom > 0)
+    return F.when(varies, F.try_divide(F.covar_pop(xc, yc), denom))
 
 
 def rows(names: tuple[str, ...], *values: tuple) -> Column:

@@ -123,12 +123,12 @@ def roc_auc(pred: DataFrame, label: str = "is_churned", score: str = "probabilit
         "neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     )
     agg = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_u"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_u"),
         F.sum("pos").alias("n1"),
         F.sum("neg").alias("n0"),
     )
     return agg.select(
-        F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.col("_u") / (F.col("n1") * F.col("n0"))).alias("roc_auc"),
+        F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.col("_u") / (F.col("n1").cast("double") * F.col("n0"))).alias("roc_auc"),
         (F.coalesce(F.col("n0"), F.lit(0)) + F.coalesce(F.col("n1"), F.lit(0))).cast("bigint").alias("n_test"),
         F.coalesce(F.col("n1"), F.lit(0)).cast("bigint").alias("n_churned"),
     )

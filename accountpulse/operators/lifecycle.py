@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 
 from accountpulse.functions.expressions import normalized_text
 
-# Small lookup tables are broadcast only when their row count is checked to
-# stay below this bound; otherwise the planner chooses the join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _as_date(d: str | dt.date) -> F.Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
@@ -57,10 +47,8 @@ def account_month_spine(accounts: DataFrame, anchor: str | dt.date = "2025-01-01
 
 def list_price_mrr(accounts: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Seats times the seat price of the account's tier (case and padding ignored)."""
-    card = broadcast_if_small(
-        rate_card.select(
-            normalized_text("plan_tier").alias("_tier"), F.col("seat_price").cast("bigint").alias("seat_price")
-        )
+    card = rate_card.select(
+        normalized_text("plan_tier").alias("_tier"), F.col("seat_price").cast("bigint").alias("seat_price")
     )
     return (
         accounts.select("company_id", "plan_tier", "seats_licensed", normalized_text("plan_tier").alias("_tier"))

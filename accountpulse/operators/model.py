@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -84,12 +84,17 @@ def model_inputs(health: DataFrame, settings: ModelSettings = ModelSettings()) -
     return health.select("company_id", *settings.features, settings.label)
 
 
-def fit_scaler(inputs: DataFrame, features: tuple[str, ...]) -> Scaler:
-    """Means and population deviations in one aggregate over all accounts."""
-    aggs = []
+def _scaler_aggregates(features: tuple[str, ...]) -> list[F.Column]:
+    """Mean and population deviation per feature; exactly the value and 0 where it is constant."""
+    out = []
     for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
-    row = inputs.agg(*aggs).first()
+        constant = F.min(f) == F.max(f)
+        out.append(F.when(constant, F.min(f).cast("double")).otherwise(F.avg(f)).alias(f"m_{f}"))
+        out.append(F.when(constant, F.lit(0.0)).otherwise(F.stddev_pop(f)).alias(f"s_{f}"))
+    return out
+
+
+def _scaler(row: Row, features: tuple[str, ...]) -> Scaler:
     return Scaler(
         features,
         tuple(float(row[f"m_{f}"] or 0.0) for f in features),
@@ -97,20 +102,17 @@ def fit_scaler(inputs: DataFrame, features: tuple[str, ...]) -> Scaler:
     )
 
 
+def fit_scaler(inputs: DataFrame, features: tuple[str, ...]) -> Scaler:
+    """Means and population deviations in one aggregate over all accounts."""
+    return _scaler(inputs.agg(*_scaler_aggregates(features)).first(), features)
+
+
 def input_stats(inputs: DataFrame, settings: ModelSettings = ModelSettings()) -> tuple[Scaler, dict[int, int]]:
     """Scaler statistics and the account count per class, in one aggregate."""
-    aggs = []
-    for f in settings.features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
     label = F.col(settings.label)
-    aggs += [F.count_if(label == 0).alias("n0"), F.count_if(label == 1).alias("n1")]
-    row = inputs.agg(*aggs).first()
-    scaler = Scaler(
-        settings.features,
-        tuple(float(row[f"m_{f}"] or 0.0) for f in settings.features),
-        tuple(float(row[f"s_{f}"] or 0.0) for f in settings.features),
-    )
-    return scaler, {0: int(row["n0"]), 1: int(row["n1"])}
+    classes = [F.count_if(label == 0).alias("n0"), F.count_if(label == 1).alias("n1")]
+    row = inputs.agg(*_scaler_aggregates(settings.features), *classes).first()
+    return _scaler(row, settings.features), {0: int(row["n0"]), 1: int(row["n1"])}
 
 
 def standardize(inputs: DataFrame, scaler: Scaler, label: str = "is_churned") -> DataFrame:

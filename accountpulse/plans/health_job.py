@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountpulse.config import RECENT_ROWS, HealthWeights, SegmentCuts
 from accountpulse.operators import current, features, health
-from accountpulse.sources import readers, writers
+from accountpulse.sources import files, readers, writers
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,12 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_health_table(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
-    """Run the health job and write ``features_health``; returns its path."""
-    path = f"{output_root(spark, data_dir)}/features_health"
+    """Run the health job and write ``features_health``, each run to a folder of its own; returns its path."""
+    path = files.new_run(f"{output_root(spark, data_dir)}/features_health")
     writers.write_table(health_features(BaseTables.read(spark, data_dir)), path, fmt)
     return path
+
+
+def saved_health_table(spark: SparkSession, data_dir: str) -> str:
+    """Path of the latest saved health table; the health job runs only if there is none."""
+    return files.latest_run(spark, f"{output_root(spark, data_dir)}/features_health") or write_health_table(spark, data_dir)

@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 from accountpulse.config import RECENT_ROWS
 from accountpulse.functions.expressions import r3, rows
 from accountpulse.operators import features, health, reports, snapshots
+from accountpulse.plans.base_queries import recent_billing_rows, recent_support_rows, recent_usage_rows
 from accountpulse.plans.health_job import (
     BaseTables,
     health_features,
     joined_features,
     output_root,
     recent_facts,
+    saved_health_table,
     write_health_table,
 )
 from accountpulse.sources import readers, writers
 
 
 def usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.usage_features(recent_facts(BaseTables.read(spark, data_dir)).usage)
+    return features.usage_features(recent_usage_rows(spark, data_dir))
 
 
 def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.usage_trend(recent_facts(BaseTables.read(spark, data_dir)).usage)
+    return features.usage_trend(recent_usage_rows(spark, data_dir))
 
 
 def support_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.support_features(recent_facts(BaseTables.read(spark, data_dir)).support)
+    return features.support_features(recent_support_rows(spark, data_dir))
 
 
 def billing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.billing_features(recent_facts(BaseTables.read(spark, data_dir)).billing)
+    return features.billing_features(recent_billing_rows(spark, data_dir))
 
 
 def account_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def build_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved health table read back with its schema, as the model job reads it."""
-    return readers.read_features(spark, write_health_table(spark, data_dir))
+    return readers.read_features(spark, saved_health_table(spark, data_dir))
 
 
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:

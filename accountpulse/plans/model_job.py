@@ -18,7 +18,7 @@ from accountpulse.functions.expressions import rows
 from accountpulse.operators import evaluation, expansion, model, reports
 from accountpulse.operators.health import HEALTH_COLUMNS
 from accountpulse.session import cut_lineage
-from accountpulse.sources import readers, schemas, writers
+from accountpulse.sources import files, readers, schemas, writers
 
 
 @dataclass(frozen=True)
@@ -126,6 +126,7 @@ def run_model_job(
     """Read the saved health table, fit, and write the scored table, drivers, metrics and model."""
     health = readers.read_features(spark, features_path)
     run = fit(health, settings, already_cut=True)
+    out_dir = files.new_run(f"{out_dir}/model_runs")
     outs = ModelOutputs(
         f"{out_dir}/features_final",
         f"{out_dir}/churn_feature_importance",

@@ -13,7 +13,7 @@ from accountpulse.config import ModelSettings
 from accountpulse.operators import evaluation, expansion, model, reports
 from accountpulse.plans import model_job
 from accountpulse.plans.health_job import BaseTables, health_features, output_root, write_health_table
-from accountpulse.sources import readers
+from accountpulse.sources import files, readers
 
 SETTINGS = ModelSettings()
 
@@ -158,9 +158,14 @@ def account_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score with the model stored by the model job, without refitting."""
+    """Score a fresh health table with the stored model; one is fitted only if there is none."""
     features_path = write_health_table(spark, data_dir)
-    _, outs = model_job.run_model_job(spark, features_path, output_root(spark, data_dir), SETTINGS)
-    stored = model_job.load_model(spark, outs.model_path, SETTINGS.features)
+    root = output_root(spark, data_dir)
+    run = files.latest_run(spark, f"{root}/model_runs", "churn_model")
+    if run is None:
+        model_path = model_job.run_model_job(spark, features_path, root, SETTINGS)[1].model_path
+    else:
+        model_path = f"{run}/churn_model"
+    stored = model_job.load_model(spark, model_path, SETTINGS.features)
     return model_job.rescore(readers.read_features(spark, features_path), stored)
 

@@ -8,32 +8,26 @@ the job at once instead of turning into a column of nulls.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accountpulse.sources import schemas
+from accountpulse.sources import files, schemas
 
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a column or stores it with another type."""
 
 
-def table_path(data_dir: str, name: str) -> tuple[str, str]:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Locate table ``name`` inside ``data_dir``; returns (path, format).
 
     A table is a Parquet file or folder ``name.parquet`` or ``name``, or a CSV
-    file or folder ``name.csv``. Remote file systems are passed through as
-    Parquet, since they cannot be probed with ``os.path``.
+    file or folder ``name.csv``, in any store that Spark can read.
     """
     base = data_dir.rstrip("/")
-    if "://" in base and not base.startswith("file:"):
-        return f"{base}/{name}.parquet", "parquet"
-    local = base[len("file:") :] if base.startswith("file:") else base
     for suffix, fmt in ((".parquet", "parquet"), ("", "parquet"), (".csv", "csv")):
-        if os.path.exists(os.path.join(local, name + suffix)):
+        if files.exists(spark, f"{base}/{name}{suffix}"):
             return f"{base}/{name}{suffix}", fmt
     raise FileNotFoundError(f"no table {name!r} in {data_dir}")
 
@@ -91,7 +85,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    path, fmt = table_path(data_dir, name)
+    path, fmt = table_path(spark, data_dir, name)
     return read_table(spark, path, schema, fmt)
 
 
@@ -132,14 +126,13 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return df.withColumn("churn_month", F.expr("try_cast(nullif(trim(churn_month), '') AS DATE)"))
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as a glob.
 
     The file source needs a folder as its base path; a one-character class
     (``name.parque[t]``) matches the same file while keeping its folder as base.
     """
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
+    if files.is_file(spark, path):
         return path[:-1] + f"[{path[-1]}]"
     return path
 
@@ -151,6 +144,6 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    source = stream_source(path)
+    source = stream_source(spark, path)
     df = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
     return df.select([_as_declared(f.name, f.dataType) for f in schema.fields])

@@ -7,12 +7,13 @@ old month costs one partition, not the table.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from accountpulse.sources import files
+
 WAREHOUSE_CONF = "spark.accountpulse.warehouse"
 
 
@@ -61,17 +62,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath))
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if not os.path.isdir(local):
-        return False
-    # data files, partition folders (name=value) or a commit marker; not
-    # temporary or hidden entries
-    return any(n == "_SUCCESS" or "=" in n or not n.startswith((".", "_")) for n in os.listdir(local))
+    """Whether ``path`` holds committed data: a commit marker, partitions or data files.
+
+    Staging files that a crashed first write left behind don't count.
+    """
+    return any(n == "_SUCCESS" or not n.startswith((".", "_")) for n in files.names(spark, path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
