@@ -78,6 +78,7 @@ def _trade(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBa
     """
     held = None
     for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)  # all columns nullable
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         keys = list(zip(batch["_source"].to_pylist(), batch["_bucket"].to_pylist(), strict=True))

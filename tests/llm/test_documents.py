@@ -70,7 +70,9 @@ def test_shards_are_gapless_and_equal(docs, empty):
     assert sharding.shuffle_shards(empty, 7).count() == 0
 
 
-def test_mix_comes_near_its_targets_and_repeats_itself(docs, empty):
+def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKETS", 2)  # so that buckets run over several batches
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     out = mixing.mix_sources(docs).collect()
     assert len(out) == docs.count()
     assert Counter((r["doc_id"], r["copies"]) for r in out) == Counter(
@@ -87,6 +89,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, empty):
         assert abs(taken - r["target"]) <= max(x["size"] for x in mine)
         assert all(0 <= x["copies"] <= 2 for x in mine)
     assert mixing.mix_sources(empty).count() == 0
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_similar_documents_match_brute_force(docs, empty):
