@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ def text_bytes(text: Column) -> Column:
 
 def _fisher_yates(table: pa.Table, seed: int) -> pa.Table:
     bucket = table["_bucket"][0].as_py()
-    by_value = pa.compute.sort_indices(table, sort_keys=[("_value", "ascending")]).to_numpy()
+    by_value = pc.sort_indices(table, sort_keys=[("_value", "ascending")]).to_numpy()
     order = np.array(by_value)
     np.random.default_rng([seed, bucket]).shuffle(order)  # NumPy's shuffle is Fisher-Yates
     place = pa.array(np.arange(len(order)), pa.int64())
