@@ -12,8 +12,11 @@ not every position needs to start out in one:
    q-gram occurs once in the corpus are unique. Neighbouring strings mostly
    share their q-gram and form one run.
 2. A run that occurs twice as a whole is settled: all its strings repeat.
-3. Runs that only share their q-gram with a different run are refined string by
-   string. One member of each settled run takes part, for the others to match.
+3. Runs that only share their q-gram with a different run are refined. First
+   their strings are split by where the q-gram lies in them; all strings of a
+   part have a long middle in common, and parts whose middle occurs once are
+   unique. The strings that are left get a bucket each. One member of each
+   settled run takes part, for the others to match.
 """
 
 from __future__ import annotations
@@ -30,6 +33,11 @@ from accountpulse.llm.text_arrays import TextRun, mix, prefix_hashes, span_hashe
 from accountpulse.session import cut_lineage
 
 
+RUNS = "text_key long, lo int, hi int, gram int, bucket long, whole long, middles array<long>"
+# Parts that the strings of a run are split into before each gets its own bucket.
+PARTS = 4
+
+
 def _buckets(sums: np.ndarray, q: int) -> np.ndarray:
     """The bucket of every position: a hash of its first ``q`` bytes."""
     at = np.arange(max(len(sums) - q, 0))
@@ -46,10 +54,13 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of_strings(run: TextRun, length: int) -> tuple[np.ndarray, ...]:
-    """(document, first start, last start, q-gram bucket, hash of the run), starts counted from the run of texts."""
+    """(document, first start, last start, q-gram start, q-gram bucket, hash of the run, hashes of the parts' middles).
+
+    Starts are counted from the run of texts. The middles are a matrix of a row for each run of strings.
+    """
     q = length // 4
     if len(run.data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+        return (*np.zeros((4, 0), np.int64), *np.zeros((2, 0), np.uint64), np.zeros((0, PARTS), np.uint64))
     sums = prefix_hashes(run.data)
     bucket = _buckets(sums, q)
     ranked = (bucket & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(bucket), dtype=np.uint64)
@@ -62,19 +73,35 @@ def runs_of_strings(run: TextRun, length: int) -> tuple[np.ndarray, ...]:
     new[1:] = (chosen[1:] != chosen[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new)
     lo, hi = starts[first], starts[np.append(first[1:], len(starts)) - 1] if len(first) else starts[first]
-    return doc[first], lo, hi, bucket[chosen[first]], span_hashes(sums, lo, hi + length) + (hi - lo).astype(np.uint64)
+    gram = chosen[first]
+    middles = np.zeros((len(gram), PARTS), np.uint64)
+    for part in range(PARTS):
+        nearest, farthest = part_limits(part, length)
+        some = (gram - farthest <= hi) & (gram - nearest >= lo)
+        middles[some, part] = span_hashes(sums, gram[some] - nearest, gram[some] - farthest + length)
+    whole = span_hashes(sums, lo, hi + length) + (hi - lo).astype(np.uint64)
+    return doc[first], lo, hi, gram, bucket[gram], whole, middles
+
+
+def part_limits(part: int, length: int) -> tuple[int, int]:
+    """The least and the most bytes before the q-gram in the strings of a part."""
+    places = length - length // 4 + 1
+    return part * places // PARTS, (part + 1) * places // PARTS - 1
 
 
 def _described(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_runs(batch["text"]):
-            doc, lo, hi, bucket, whole = runs_of_strings(run, length)
+            doc, lo, hi, gram, bucket, whole, middles = runs_of_strings(run, length)
+            ends = np.arange(len(doc) + 1, dtype=np.int32) * PARTS
             columns = {
                 "text_key": batch["text_key"].take(pa.array(doc + run.first)),
                 "lo": pa.array((lo - run.offsets[doc]).astype(np.int32)),
                 "hi": pa.array((hi - run.offsets[doc]).astype(np.int32)),
+                "gram": pa.array((gram - run.offsets[doc]).astype(np.int32)),
                 "bucket": pa.array(bucket.view(np.int64)),
                 "whole": pa.array(whole.view(np.int64)),
+                "middles": pa.ListArray.from_arrays(pa.array(ends), pa.array(middles.ravel().view(np.int64))),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -102,7 +129,7 @@ def _refined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             )
 
 
-def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _removed(batches: Iterator[pa.RecordBatch], length: int, with_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, gone, runs, marks = [], [], [], []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
@@ -121,37 +148,41 @@ def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             marks.append(b"".join(kept))
         columns = [pa.array(c, pa.int64()) for c in (sizes, gone, runs)]
         hashes = pa.array([hashlib.sha256(m).hexdigest() for m in marks])
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], *columns, hashes, pa.array([m.decode("utf-8", "ignore") for m in marks])],
-            ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
-        )
+        columns, names = [batch["id"], *columns, hashes], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+        if with_text:
+            columns.append(pa.array([m.decode("utf-8", "ignore") for m in marks], pa.string()))
+            names.append("kept_text")
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", with_text: bool = True
+) -> DataFrame:
     """One row per document: key, n_bytes, n_removed, n_spans, kept_sha256 and kept_text.
 
     Texts are read as UTF-8 bytes, a null text as none. Repeated rows repeat
     each other's text. ``n_spans`` counts maximal removed runs and
     ``kept_sha256`` is taken over the bytes that remain; ``kept_text`` is their
-    text, without characters that lost a part of their bytes. ``length`` is a
-    multiple of 4. Other columns are not read.
+    text, without characters that lost a part of their bytes, and is left out
+    unless ``with_text``. ``length`` is a multiple of 4. Other columns are not
+    read.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     runs = cut_lineage(
         rows.where(F.octet_length("text") >= length)
         .select("text_key", "text")
-        .mapInArrow(lambda x: _described(x, length), "text_key long, lo int, hi int, bucket long, whole long")
+        .mapInArrow(lambda x: _described(x, length), RUNS)
     )
     repeated = runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     runs = cut_lineage(runs.join(cut_lineage(repeated), "bucket"))
     whole = runs.groupBy("bucket", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "lo", "hi")).alias("one")
+        F.count("*").alias("n"), F.min(F.struct("text_key", "lo", "hi", "gram", "middles")).alias("one")
     )
     whole = cut_lineage(whole)
     settled = runs.join(whole.where("n > 1").select("whole").distinct(), "whole", "left_semi").select("text_key", "lo", "hi")
     mixed = whole.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    open_runs = whole.join(mixed, "bucket", "left_semi").select("one.*")
+    open_runs = _shared_parts(whole.join(mixed, "bucket", "left_semi").select("one.*"), length)
     strings = cut_lineage(
         rows.join(_spans(open_runs), "text_key")
         .select("text_key", "text", "spans")
@@ -159,17 +190,31 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     )
     twice = strings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     found = strings.join(cut_lineage(twice), "bucket", "left_semi").select("text_key", "lo", F.col("lo").alias("hi"))
+    columns = f"id {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return (
         rows.join(_spans(settled.unionByName(found)), "text_key", "left")
         .select("id", "text", "spans")
-        .mapInArrow(
-            lambda x: _removed(x, length),
-            f"id {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
-        )
+        .mapInArrow(lambda x: _removed(x, length, with_text), columns + ", kept_text string" * with_text)
         .withColumnRenamed("id", key)
     )
 
 
+def _shared_parts(runs: DataFrame, length: int) -> DataFrame:
+    """(text_key, lo, hi): the parts of ``runs`` whose middle occurs in another run as well."""
+    limits = F.array(*[F.struct(*map(F.lit, part_limits(part, length))) for part in range(PARTS)])
+    parts = runs.select("text_key", "lo", "hi", "gram", F.posexplode("middles").alias("part", "middle"))
+    parts = parts.withColumn("limits", F.get(limits, "part")).select(
+        "text_key",
+        F.greatest("lo", F.col("gram") - F.col("limits.col2")).alias("lo"),
+        F.least("hi", F.col("gram") - F.col("limits.col1")).alias("hi"),
+        "part",
+        "middle",
+    )
+    parts = cut_lineage(parts.where("lo <= hi"))
+    shared = parts.groupBy("part", "middle").agg(F.count("*").alias("n")).where("n > 1").select("part", "middle")
+    return parts.join(shared, ["part", "middle"], "left_semi").select("text_key", "lo", "hi")
+
+
 def _spans(runs: DataFrame) -> DataFrame:
     """All runs of a text in one row; their number is bounded by the text's length."""
     return runs.distinct().groupBy("text_key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))

@@ -93,7 +93,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that every document loses to strings of 200 bytes found elsewhere."""
-    return passages.remove_repeats(_read(spark, data_dir, "documents")).drop("kept_text")
+    return passages.remove_repeats(_read(spark, data_dir, "documents"), with_text=False)
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
