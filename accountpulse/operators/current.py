@@ -40,19 +40,14 @@ def recent_rows(current: DataFrame, n: int = 3) -> DataFrame:
     return current.withColumn("recency_rank", F.row_number().over(w)).where(F.col("recency_rank") <= n)
 
 
-def files_per_month(spark) -> int:
-    """Files written per month partition: the shuffle width spread over a two-year calendar."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 24)
-
-
-def upsert_current(deliveries: DataFrame, path: str, table: str, spread: int | None = None) -> DataFrame:
+def upsert_current(deliveries: DataFrame, path: str, table: str) -> DataFrame:
     """Merge ``deliveries`` into the current table at ``path`` and return it.
 
     The table is partitioned by month. Only the months that receive
     deliveries are read, merged and rewritten; a rerun with the same
-    deliveries leaves the table as it was, and no key appears twice. Before
-    the write, rows are spread over ``spread`` hash groups of the account per
-    month, so each month gets that many files rather than one per task.
+    deliveries leaves the table as it was, and no key appears twice. Rows are
+    rebalanced by month before the write: adaptive execution splits a large
+    month over as many tasks as its size asks for and joins small ones.
     """
     spark = deliveries.sparkSession
     schema = schemas.FACT_TABLES[table]
@@ -67,7 +62,5 @@ def upsert_current(deliveries: DataFrame, path: str, table: str, spread: int | N
         merged = current_rows(existing.unionByName(incoming), table)
     else:
         merged = current_rows(incoming, table)
-    groups = spread or files_per_month(spark)
-    laid_out = merged.repartition(F.col("month"), F.pmod(F.xxhash64("company_id"), F.lit(groups)))
-    writers.overwrite_partitions(laid_out, path, ("month",))
+    writers.overwrite_partitions(merged.hint("rebalance", "month"), path, ("month",))
     return spark.read.schema(schema).parquet(path).select(*cols)

@@ -14,33 +14,39 @@ from pyspark.sql import functions as F
 
 from accountpulse.functions.expressions import normalized_text
 
+
 def _as_date(d: str | dt.date) -> F.Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
 
-def account_month_spine(accounts: DataFrame, anchor: str | dt.date = "2025-01-01", n_months: int = 24) -> DataFrame:
+def account_month_spine(
+    accounts: DataFrame, anchor: str | dt.date = "2025-01-01", n_months: int = 24, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per account and month from its signup month to ``anchor``.
 
     The calendar holds the ``n_months`` months ending at ``anchor``; an
     account that signed up earlier starts at the calendar's first month, one
     that signed up after ``anchor`` has no rows. ``months_since_signup`` is 0
     in the signup month. Each account expands to at most ``n_months`` rows.
+    ``keep`` names account columns to carry along.
     """
     end = _as_date(anchor)
     start = F.add_months(end, -(n_months - 1))
     signup = F.trunc(F.col("signup_date"), "month")
     return (
-        accounts.select("company_id", signup.alias("_signup"))
+        accounts.select("company_id", signup.alias("_signup"), *keep)
         .where(F.col("_signup") <= end)
         .select(
             "company_id",
             "_signup",
+            *keep,
             F.explode(F.sequence(F.greatest(F.col("_signup"), start), end, F.expr("INTERVAL 1 MONTH"))).alias("month"),
         )
         .select(
             "company_id",
             "month",
             F.months_between(F.col("month"), F.col("_signup")).cast("int").alias("months_since_signup"),
+            *keep,
         )
     )
 

@@ -111,9 +111,7 @@ def monthly_health_snapshots(
         end, start, n,
     ).select("company_id", "month", "avg_payment_delay", "payment_failures")
 
-    spine = account_month_spine(accounts, anchor, n_months).join(
-        accounts.select("company_id", "seats_licensed"), "company_id"
-    )
+    spine = account_month_spine(accounts, anchor, n_months, keep=("seats_licensed",))
     joined = (
         spine.join(u, ["company_id", "month"], "left")
         .join(s, ["company_id", "month"], "left")

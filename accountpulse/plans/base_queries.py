@@ -149,7 +149,7 @@ def fact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{root}/checked/{table}"
         flagged = validation.flag_rows(df, base.accounts, table).withColumn("passed", F.size("broken_rules") == 0)
         writers.write_table(flagged, path, partition_by=("passed",))
-        quarantine[table], clean[table] = validation.split_flagged(
-            spark.read.schema(flagged.schema).parquet(path), df.columns
-        )
+        stored = spark.read.schema(flagged.schema).parquet(path)
+        quarantine[table], _ = validation.split_flagged(stored.where(~F.col("passed")), df.columns)
+        clean[table] = stored.where("passed").select(*df.columns)
     return validation.ValidationResult(quarantine, clean).summary()

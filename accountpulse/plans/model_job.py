@@ -121,9 +121,16 @@ class ModelOutputs:
 
 
 def run_model_job(
-    spark: SparkSession, features_path: str, out_dir: str, settings: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    features_path: str,
+    out_dir: str,
+    settings: ModelSettings = ModelSettings(),
+    scored_format: str = "parquet",
 ) -> tuple[ModelRun, ModelOutputs]:
-    """Read the saved health table, fit, and write the scored table, drivers, metrics and model."""
+    """Read the saved health table, fit, and write the scored table, drivers, metrics and model.
+
+    ``scored_format`` is ``parquet``, or ``csv`` for a scored table that spreadsheets can open.
+    """
     health = readers.read_features(spark, features_path)
     run = fit(health, settings, already_cut=True)
     out_dir = files.new_run(f"{out_dir}/model_runs")
@@ -133,7 +140,7 @@ def run_model_job(
         f"{out_dir}/churn_model_metrics",
         f"{out_dir}/churn_model",
     )
-    writers.write_table(score(run.health, run.model), outs.scored_path)
+    writers.write_table(score(run.health, run.model), outs.scored_path, scored_format)
     ranked = evaluation.feature_importance(spark, run.model).coalesce(1).orderBy("rank")
     writers.write_table(ranked, outs.importance_path)
     writers.write_table(metrics_report(run).coalesce(1), outs.metrics_path)
