@@ -7,6 +7,7 @@ in what is unset. ``local_session`` is for development and tests.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Spark deletes the shuffle files of a query when it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders of the tables that ``cut_lineage`` wrote in this process.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED.items():
@@ -67,11 +73,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor re-reads the table instead of re-running the whole plan. A
     reliable ``DataFrame.checkpoint`` would compute the plan twice (once for
     its count, once for the checkpoint write); a written table computes it
-    once and keeps the columnar layout.
+    once and keeps the columnar layout. Nothing reads the shuffle files of that
+    write again, so they are deleted at once.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     root = spark.sparkContext.getCheckpointDir().rstrip("/")
     path = f"{root}/lineage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``cut_lineage`` returned, once no later result reads them."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
