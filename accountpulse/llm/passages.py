@@ -13,10 +13,10 @@ not every position needs to start out in one:
    share their q-gram and form one run.
 2. A run that occurs twice as a whole is settled: all its strings repeat.
 3. Runs that only share their q-gram with a different run are refined. First
-   their strings are split by where the q-gram lies in them; all strings of a
-   part have a long middle in common, and parts whose middle occurs once are
-   unique. The strings that are left get a bucket each. One member of each
-   settled run takes part, for the others to match.
+   their strings are split by where the q-gram lies in them. All strings of a
+   part have a long middle in common, which is the part's bucket, and parts are
+   settled or found unique like runs. The strings that are left get a bucket
+   each. One member of each settled run or part goes on, for the others to match.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountpulse.llm.text_arrays import TextRun, mix, prefix_hashes, span_hashes, text_runs
-from accountpulse.session import cut_lineage
+from accountpulse.session import cut_lineage, discard
 
-
-RUNS = "text_key long, lo int, hi int, gram int, bucket long, whole long, middles array<long>"
+# A run or part: the starts of its first and last string and of its q-gram, what
+# it shares with others that may hold equal strings, and a hash of all its bytes.
+PIECES = "text_key long, lo int, hi int, gram int, bucket long, whole long"
 # Parts that the strings of a run are split into before each gets its own bucket.
 PARTS = 4
 
@@ -54,13 +55,10 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of_strings(run: TextRun, length: int) -> tuple[np.ndarray, ...]:
-    """(document, first start, last start, q-gram start, q-gram bucket, hash of the run, hashes of the parts' middles).
-
-    Starts are counted from the run of texts. The middles are a matrix of a row for each run of strings.
-    """
+    """(document, first start, last start, q-gram start, q-gram bucket, hash of the run), starts counted from the run of texts."""
     q = length // 4
     if len(run.data) < length:
-        return (*np.zeros((4, 0), np.int64), *np.zeros((2, 0), np.uint64), np.zeros((0, PARTS), np.uint64))
+        return (*np.zeros((4, 0), np.int64), *np.zeros((2, 0), np.uint64))
     sums = prefix_hashes(run.data)
     bucket = _buckets(sums, q)
     ranked = (bucket & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(bucket), dtype=np.uint64)
@@ -74,13 +72,11 @@ def runs_of_strings(run: TextRun, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     lo, hi = starts[first], starts[np.append(first[1:], len(starts)) - 1] if len(first) else starts[first]
     gram = chosen[first]
-    middles = np.zeros((len(gram), PARTS), np.uint64)
-    for part in range(PARTS):
-        nearest, farthest = part_limits(part, length)
-        some = (gram - farthest <= hi) & (gram - nearest >= lo)
-        middles[some, part] = span_hashes(sums, gram[some] - nearest, gram[some] - farthest + length)
-    whole = span_hashes(sums, lo, hi + length) + (hi - lo).astype(np.uint64)
-    return doc[first], lo, hi, gram, bucket[gram], whole, middles
+    return doc[first], lo, hi, gram, bucket[gram], _whole(sums, lo, hi, length)
+
+
+def _whole(sums: np.ndarray, lo: np.ndarray, hi: np.ndarray, length: int) -> np.ndarray:
+    return span_hashes(sums, lo, hi + length) + (hi - lo).astype(np.uint64)
 
 
 def part_limits(part: int, length: int) -> tuple[int, int]:
@@ -89,39 +85,60 @@ def part_limits(part: int, length: int) -> tuple[int, int]:
     return part * places // PARTS, (part + 1) * places // PARTS - 1
 
 
-def _described(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def parts_of_runs(
+    run: TextRun, doc: np.ndarray, lo: np.ndarray, hi: np.ndarray, gram: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """The parts of runs of strings, in the form of ``runs_of_strings``; a part's bucket is its middle."""
+    sums = prefix_hashes(run.data)
+    out = []
+    for part in range(PARTS):
+        nearest, farthest = part_limits(part, length)
+        first, last = np.maximum(lo, gram - farthest), np.minimum(hi, gram - nearest)
+        some = first <= last
+        first, last, at = first[some], last[some], gram[some]
+        middle = mix(span_hashes(sums, at - nearest, at - farthest + length) + np.uint64(part))
+        out.append((doc[some], first, last, at, middle, _whole(sums, first, last, length)))
+    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+
+
+def _rows(keys: pa.Array, run: TextRun, pieces: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    doc, *starts, bucket, whole = pieces
+    columns = [keys.take(pa.array(doc + run.first))]
+    columns += [pa.array((start - run.offsets[doc]).astype(np.int32)) for start in starts]
+    columns += [pa.array(bucket.view(np.int64)), pa.array(whole.view(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["text_key", "lo", "hi", "gram", "bucket", "whole"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_runs(batch["text"]):
-            doc, lo, hi, gram, bucket, whole, middles = runs_of_strings(run, length)
-            ends = np.arange(len(doc) + 1, dtype=np.int32) * PARTS
-            columns = {
-                "text_key": batch["text_key"].take(pa.array(doc + run.first)),
-                "lo": pa.array((lo - run.offsets[doc]).astype(np.int32)),
-                "hi": pa.array((hi - run.offsets[doc]).astype(np.int32)),
-                "gram": pa.array((gram - run.offsets[doc]).astype(np.int32)),
-                "bucket": pa.array(bucket.view(np.int64)),
-                "whole": pa.array(whole.view(np.int64)),
-                "middles": pa.ListArray.from_arrays(pa.array(ends), pa.array(middles.ravel().view(np.int64))),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            yield _rows(batch["text_key"], run, runs_of_strings(run, length))
+
+
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in text_runs(batch["text"]):
+            spans = batch["spans"].slice(run.first, run.size)
+            doc = np.repeat(np.arange(run.size), spans.value_lengths().to_numpy())
+            fields = spans.flatten()
+            starts = [fields.field(name).to_numpy() + run.offsets[doc] for name in ("lo", "hi", "gram")]
+            yield _rows(batch["text_key"], run, parts_of_runs(run, doc, *starts, length))
 
 
 def _refined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """A row for every string of the given runs, with its final bucket."""
     q = length // 4
     for batch in batches:
-        texts, spans = batch["text"], batch["spans"].to_pylist()
-        for run in text_runs(texts):
+        for run in text_runs(batch["text"]):
             bucket = _buckets(prefix_hashes(run.data), q)
             # Buckets of q bytes give those of 2q bytes, and these those of 4q bytes.
             for step in (q, 2 * q):
                 bucket = mix(bucket[:-step] * np.uint64(3) + bucket[step:])
-            doc, at = [], []
-            for i in range(run.size):
-                for span in spans[run.first + i]:
-                    at.append(np.arange(span["lo"], span["hi"] + 1))
-                    doc.append(np.full(len(at[-1]), i))
-            doc, at = np.concatenate(doc), np.concatenate(at)
+            spans = batch["spans"].slice(run.first, run.size)
+            doc = np.repeat(np.arange(run.size), spans.value_lengths().to_numpy())
+            lo, hi = (spans.flatten().field(name).to_numpy().astype(np.int64) for name in ("lo", "hi"))
+            count = hi - lo + 1
+            doc, at = np.repeat(doc, count), np.arange(count.sum()) + np.repeat(lo - np.cumsum(count) + count, count)
             final = bucket[at + run.offsets[doc]]
             keys = batch["text_key"].take(pa.array(doc + run.first))
             yield pa.RecordBatch.from_arrays(
@@ -169,52 +186,52 @@ def remove_repeats(
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
-    runs = cut_lineage(
-        rows.where(F.octet_length("text") >= length)
-        .select("text_key", "text")
-        .mapInArrow(lambda x: _described(x, length), RUNS)
-    )
-    repeated = runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    runs = cut_lineage(runs.join(cut_lineage(repeated), "bucket"))
-    whole = runs.groupBy("bucket", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "lo", "hi", "gram", "middles")).alias("one")
+    long = rows.where(F.octet_length("text") >= length).select("text_key", "text")
+    every = cut_lineage(long.mapInArrow(lambda x: _runs(x, length), PIECES))
+    repeated = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    runs = cut_lineage(every.join(repeated, "bucket").select(*every.columns))
+    discard(every)
+    settled_runs, open_runs = _settled_and_open(runs)
+    parts = cut_lineage(
+        long.join(_spans(open_runs, "lo", "hi", "gram"), "text_key")
+        .select("text_key", "text", "spans")
+        .mapInArrow(lambda x: _parts(x, length), PIECES)
     )
-    whole = cut_lineage(whole)
-    settled = runs.join(whole.where("n > 1").select("whole").distinct(), "whole", "left_semi").select("text_key", "lo", "hi")
-    mixed = whole.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    open_runs = _shared_parts(whole.join(mixed, "bucket", "left_semi").select("one.*"), length)
+    discard(runs, open_runs)
+    settled_parts, open_parts = _settled_and_open(parts)
     strings = cut_lineage(
-        rows.join(_spans(open_runs), "text_key")
+        long.join(_spans(open_parts, "lo", "hi"), "text_key")
         .select("text_key", "text", "spans")
         .mapInArrow(lambda x: _refined(x, length), "text_key long, lo int, bucket long")
     )
+    discard(parts, open_parts)
     twice = strings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    found = strings.join(cut_lineage(twice), "bucket", "left_semi").select("text_key", "lo", F.col("lo").alias("hi"))
+    found = strings.join(twice, "bucket", "left_semi").select("text_key", "lo", F.col("lo").alias("hi"))
+    spans = cut_lineage(_spans(settled_runs.unionByName(settled_parts).unionByName(found), "lo", "hi"))
+    discard(strings, settled_runs, settled_parts)
     columns = f"id {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return (
-        rows.join(_spans(settled.unionByName(found)), "text_key", "left")
+        rows.join(spans, "text_key", "left")
         .select("id", "text", "spans")
         .mapInArrow(lambda x: _removed(x, length, with_text), columns + ", kept_text string" * with_text)
         .withColumnRenamed("id", key)
     )
 
 
-def _shared_parts(runs: DataFrame, length: int) -> DataFrame:
-    """(text_key, lo, hi): the parts of ``runs`` whose middle occurs in another run as well."""
-    limits = F.array(*[F.struct(*map(F.lit, part_limits(part, length))) for part in range(PARTS)])
-    parts = runs.select("text_key", "lo", "hi", "gram", F.posexplode("middles").alias("part", "middle"))
-    parts = parts.withColumn("limits", F.get(limits, "part")).select(
-        "text_key",
-        F.greatest("lo", F.col("gram") - F.col("limits.col2")).alias("lo"),
-        F.least("hi", F.col("gram") - F.col("limits.col1")).alias("hi"),
-        "part",
-        "middle",
-    )
-    parts = cut_lineage(parts.where("lo <= hi"))
-    shared = parts.groupBy("part", "middle").agg(F.count("*").alias("n")).where("n > 1").select("part", "middle")
-    return parts.join(shared, ["part", "middle"], "left_semi").select("text_key", "lo", "hi")
+def _settled_and_open(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pieces that occur twice as a whole, and one of each kind that shares its bucket with another kind."""
+    # All columns of the first row seen; whichever that is, the written table fixes it.
+    one = [F.first(name).alias(name) for name in ("text_key", "lo", "hi", "gram")]
+    kinds = cut_lineage(pieces.groupBy("bucket", "whole").agg(F.count("*").alias("n"), *one))
+    again = kinds.where("n > 1").select("bucket", "whole")
+    settled = cut_lineage(pieces.join(again, ["bucket", "whole"], "left_semi").select("text_key", "lo", "hi"))
+    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
+    shared = cut_lineage(kinds.join(mixed, "bucket", "left_semi").select("text_key", "lo", "hi", "gram"))
+    discard(kinds)
+    return settled, shared
 
 
-def _spans(runs: DataFrame) -> DataFrame:
-    """All runs of a text in one row; their number is bounded by the text's length."""
-    return runs.distinct().groupBy("text_key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+def _spans(pieces: DataFrame, *columns: str) -> DataFrame:
+    """All pieces of a text in one row; their number is bounded by the text's length."""
+    pieces = pieces.select("text_key", *columns).distinct()
+    return pieces.groupBy("text_key").agg(F.collect_list(F.struct(*columns)).alias("spans"))
