@@ -189,7 +189,8 @@ def remove_repeats(
     long = rows.where(F.octet_length("text") >= length).select("text_key", "text")
     every = cut_lineage(long.mapInArrow(lambda x: _runs(x, length), PIECES))
     repeated = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    runs = cut_lineage(every.join(repeated, "bucket").select(*every.columns))
+    # Joins with a written table: adaptive execution splits a hot bucket only if neither side was aggregated on the way.
+    runs = cut_lineage(every.join(cut_lineage(repeated), "bucket").select(*every.columns))
     discard(every)
     settled_runs, open_runs = _settled_and_open(runs)
     parts = cut_lineage(
@@ -206,7 +207,7 @@ def remove_repeats(
     )
     discard(parts, open_parts)
     twice = strings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    found = strings.join(twice, "bucket", "left_semi").select("text_key", "lo", F.col("lo").alias("hi"))
+    found = strings.join(cut_lineage(twice), "bucket", "left_semi").select("text_key", "lo", F.col("lo").alias("hi"))
     spans = cut_lineage(_spans(settled_runs.unionByName(settled_parts).unionByName(found), "lo", "hi"))
     discard(strings, settled_runs, settled_parts)
     columns = f"id {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -226,7 +227,7 @@ def _settled_and_open(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     again = kinds.where("n > 1").select("bucket", "whole")
     settled = cut_lineage(pieces.join(again, ["bucket", "whole"], "left_semi").select("text_key", "lo", "hi"))
     mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    shared = cut_lineage(kinds.join(mixed, "bucket", "left_semi").select("text_key", "lo", "hi", "gram"))
+    shared = cut_lineage(kinds.join(cut_lineage(mixed), "bucket", "left_semi").select("text_key", "lo", "hi", "gram"))
     discard(kinds)
     return settled, shared
 
