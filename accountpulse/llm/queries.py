@@ -7,6 +7,7 @@ vector, turn or piece.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,19 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 40 shuffled shards of equal row counts."""
-    docs = _read(spark, data_dir, "documents")
+    """Every document's place in 40 shuffled shards of equal row counts, as read from the written shards."""
+    sharded = sharding.shuffle_shards(_read(spark, data_dir, "documents"), 40)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(sharded, path)
     text = F.col("text")
-    facts = docs.select(
+    return spark.read.schema(sharded.schema).parquet(path).select(
         "doc_id",
         (sharding.text_bytes(text) + 16).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    shuffled = sharding.shuffle_shards(facts, 40, text="text_crc32")
-    return shuffled.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -61,7 +61,8 @@ def shuffle_shards(
     schema = T.StructType([*dealt.schema.fields, T.StructField("_place", T.LongType())])
     shuffled = dealt.groupBy("_bucket").applyInArrow(lambda table: _fisher_yates(table, seed), schema)
     at = F.col("_start") + F.col("_place")
-    return shuffled.join(starts, "_bucket").select(
+    # One small row per bucket; a broadcast spares the texts a shuffle.
+    return shuffled.join(F.broadcast(starts), "_bucket").select(
         "_row.*", (at % shards).cast("int").alias("shard"), F.floor(at / shards).cast("long").alias("slot")
     )
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from accountpulse.llm import mixing, packing, passages, private_data, quality, sharding, shingles, toxicity
+from accountpulse.llm import mixing, packing, passages, private_data, quality, queries, sharding, shingles, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, row string"
@@ -70,6 +70,20 @@ def test_shards_are_gapless_and_equal(docs, empty):
     assert sharding.shuffle_shards(empty, 7).count() == 0
 
 
+def test_shards_are_written_with_their_texts(spark, docs, empty, tmp_path):
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    out = queries.document_shards(spark, f"{tmp_path}/some")
+    written = spark.read.parquet(out.inputFiles()[0].split("/shard=")[0])
+    assert Counter((r["doc_id"], r["text"]) for r in written.collect()) == Counter(_source(docs))
+    for file in out.inputFiles():
+        slots = [r["slot"] for r in spark.read.parquet(file).collect()]
+        assert slots == list(range(len(slots)))
+    got = Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in out.collect())
+    assert got == Counter((d, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for d, t in _source(docs))
+    empty.write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert queries.document_shards(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKETS", 2)  # so that buckets run over several batches
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
