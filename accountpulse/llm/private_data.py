@@ -6,7 +6,8 @@ phone number without its prefix, an address in capitals or without its domain's
 ending. In the random field every token that may be personal data has a label;
 neighbouring tokens share a potential, and so do distant tokens that repeat or
 resemble each other. Loopy message passing carries the labels of the pattern
-matches over these links, so that one text labels one datum consistently.
+matches over these links, so that one text labels one datum consistently. A
+token whose shape is that of personal data gets its label without any match.
 
 The potentials are trained factor by factor, from how often labels and shapes,
 neighbours and similar tokens go together in a bounded sample of texts.
@@ -38,7 +39,7 @@ SAMPLE_TEXTS = 5_000
 ROUNDS, CERTAIN = 8, 0.5
 
 _ANY = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+_WORD = re.compile(r"\S+")
 _EDGES = "\"'.,;:!?()[]{}<>*#$%&|"
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
@@ -79,8 +80,10 @@ def base_spans(text: str) -> list[Span]:
 def _tokens(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[int]]:
     """Tokens that may be personal data and their labels: 0 none, else kind + 1."""
     tokens, labels, at = [], [], 0
-    for m in _TOKEN.finditer(text):
+    for m in _WORD.finditer(text) if _ANY.search(text) else ():
         raw = m[0]
+        if not _ANY.search(raw):
+            continue
         start = m.start() + len(raw) - len(raw.lstrip(_EDGES))
         end = m.end() - len(raw) + len(raw.rstrip(_EDGES))
         if start >= end:
@@ -94,9 +97,14 @@ def _tokens(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[i
 
 
 def _shape(token: str) -> str:
-    """Runs of digits by length, of letters as one sign, the rest as it is."""
+    """Runs of digits by length, of letters as one sign, the rest as it is.
+
+    Numbers as long as a card's are marked if their check digit is wrong.
+    """
+    digits = _digits(token)
+    wrong = "!" * (12 <= len(digits) <= 19 and not _luhn(digits))
     token = re.sub(r"[^\W\d_]+", "a", token[:64])
-    return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", token)
+    return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", token) + wrong
 
 
 def _links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -120,15 +128,19 @@ def _links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return sorted({pair for group in alike.values() for pair in zip(group, group[1:], strict=False)})
 
 
-def _lift(counts: np.ndarray) -> np.ndarray:
-    """How much more often two labels go together than by chance, as a logarithm."""
-    return np.log(counts * counts.sum() / (counts.sum(1, keepdims=True) * counts.sum(0, keepdims=True)))
+def _by_chance(counts: np.ndarray) -> np.ndarray:
+    """How often two labels would go together by chance."""
+    return counts.sum(1, keepdims=True) * counts.sum(0, keepdims=True) / max(counts.sum(), 1)
 
 
 def train(texts: Iterator[str]) -> dict:
-    """Log potentials of shapes, neighbours and similar tokens."""
+    """Label counts of shapes, label rates, and log potentials of neighbours and similar tokens.
+
+    The rates stand in for shapes not seen: those of tokens whose shape occurs
+    once, and those of tokens with a link, as personal data is repeated more often.
+    """
     shapes: dict[str, Counter] = defaultdict(Counter)
-    near, alike = np.full((5, 5), 0.5), np.full((5, 5), 0.1)
+    near, alike = np.zeros((5, 5)), np.zeros((5, 5))
     for text in texts:
         tokens, labels = _tokens(text, base_spans(text))
         for (start, end), label in zip(tokens, labels, strict=True):
@@ -138,30 +150,32 @@ def train(texts: Iterator[str]) -> dict:
         for i, j in _links(text, tokens):
             alike[labels[i], labels[j]] += 1
             alike[labels[j], labels[i]] += 1
-    alike += np.eye(5)  # one datum has one label unless the texts say otherwise
-    common = {s: [c[k] for k in range(5)] for s, c in shapes.items() if c.total() > 1}
-    return {"shapes": common, "near": _lift(near).tolist(), "alike": _lift(alike).tolist()}
+    rates = np.array([1.0, 0.1, 0.1, 0.1, 0.1]) + sum(np.eye(5)[[*c]].sum(0) for c in shapes.values() if c.total() == 1)
+    rates /= rates.sum()
+    # One datum has one label unless the texts say otherwise.
+    alike += 5 * (0.9 * np.diag(rates) + 0.1 * np.outer(rates, rates))
+    return {
+        "shapes": {s: [c[k] for k in range(5)] for s, c in shapes.items() if c.total() > 1},
+        "rates": [rates.tolist(), (alike.sum(0) / alike.sum()).tolist()],
+        "near": np.log((near + 1) / (_by_chance(near) + 1)).tolist(),
+        "alike": np.log(alike / _by_chance(alike)).tolist(),
+    }
 
 
 def infer(text: str, spans: list[Span], model: dict) -> list[Span]:
-    """Spans that the field adds to the pattern matches ``spans``.
-
-    Without a pattern match nothing speaks for a label, and none is added.
-    """
-    if not spans:
-        return []
+    """Spans that the field adds to the pattern matches ``spans``."""
     tokens, labels = _tokens(text, spans)
-    links = _links(text, tokens)
-    # Labels only travel along links; a text without one to an unmatched token is done.
-    if not any((labels[i] > 0) != (labels[j] > 0) for i, j in links):
+    if all(labels):
         return []
+    links = _links(text, tokens)
+    rates, linked = np.array(model["rates"]), {i for pair in links for i in pair}
     own = np.zeros((len(tokens), 5))
     for i, ((start, end), label) in enumerate(zip(tokens, labels, strict=True)):
-        counts = np.array(model["shapes"].get(_shape(text[start:end]), [0] * 5)) + np.array([1.0, 0.1, 0.1, 0.1, 0.1])
+        counts = np.array(model["shapes"].get(_shape(text[start:end]), [0] * 5)) + rates[int(i in linked)]
         own[i] = np.log(counts / counts.sum()) if not label else np.where(np.arange(5) == label, 0.0, -30.0)
     chain = [(i, i + 1) for i in range(len(tokens) - 1)]
-    edges = np.array(chain + links)
-    potential = np.array([model["near"]] * len(chain) + [model["alike"]] * len(links))
+    edges = np.array(chain + links, int).reshape(-1, 2)
+    potential = np.array([model["near"]] * len(chain) + [model["alike"]] * len(links)).reshape(-1, 5, 5)
     source = np.concatenate([edges[:, 0], edges[:, 1]])
     target = np.concatenate([edges[:, 1], edges[:, 0]])
     potential = np.concatenate([potential, potential.transpose(0, 2, 1)])

@@ -206,3 +206,14 @@ def test_similar_mentions_share_a_label():
     added = private_data.infer(text, private_data.base_spans(text), model)
     assert [text[a:b] for a, b, _ in added] == ["anna.smith77@shop"]
     assert private_data.infer("nothing 12 here", [], model) == []
+
+
+def test_shape_alone_tells_a_phone_number():
+    """Numbers are made up for the test."""
+    seen = [f"Call +1 ({200 + i}) 555-{1000 + i} now, {i} of 4539148803436{i:03}" for i in range(100)]
+    model = private_data.train(iter(seen))
+    text = "Ask for Jo at (555) 987-6543 today"
+    masked = private_data._masked(text, private_data.infer(text, private_data.base_spans(text), model))
+    assert not set("987-6543") & set(masked) and "<phone>" in masked
+    for other in ("It took 12 days", "Order 4539148803436468 is late", "Part ab12345x, again ab12345x"):
+        assert private_data.infer(other, private_data.base_spans(other), model) == []
