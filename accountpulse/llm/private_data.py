@@ -40,6 +40,10 @@ ROUNDS, CERTAIN = 8, 0.5
 
 _ANY = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
+# Numbers are often written in groups; none is longer than a card's.
+_GROUP, _GAP = re.compile(r"\+?[0-9][0-9()-]{0,9}"), re.compile(r"\)? \(?")
+_COUNTRY = re.compile(r"^\+[0-9]{1,3}[ ()-]+")
+NUMBER_DIGITS = 19
 _EDGES = "\"'.,;:!?()[]{}<>*#$%&|"
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
@@ -77,9 +81,59 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _joined(text: str, groups: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Neighbouring digit groups as numbers; a + or an area code in brackets begins a new one."""
+    number: list[int] = []
+    for start, end in groups:
+        code = number and _COUNTRY.match(text[number[0] : start])
+        begins = text[start] == "+" or text[start - 1 : start] == "(" and not code
+        if number and (begins or len(_digits(text[number[0] : end])) > NUMBER_DIGITS):
+            yield number[0], number[1]
+            number = []
+        number = [number[0] if number else start, end]
+    if number:
+        yield number[0], number[1]
+
+
+def _numbers(text: str, groups: list[tuple[int, int]], known: dict[str, str]) -> Iterator[tuple[int, int]]:
+    """Numbers in a run of digit groups, where repeats of ``known`` ones stand alone.
+
+    ``known`` has numbers by their last seven digits.
+    """
+    rest: list[tuple[int, int]] = []
+    for start, end in groups:
+        rest.append((start, end))
+        whole = known.get(_digits(text[rest[-7:][0][0] : end])[-7:])
+        if whole is None:
+            continue
+        first = len(rest) - 1
+        while first:
+            digits = _digits(text[rest[first - 1][0] : end])
+            if len(_digits(text[rest[first][0] : end])) >= 7 and not whole.endswith(digits.lstrip("0")):
+                break
+            first -= 1
+        yield from _joined(text, rest[:first])
+        yield rest[first][0], end
+        rest = []
+    yield from _joined(text, rest)
+
+
 def _tokens(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[int]]:
-    """Tokens that may be personal data and their labels: 0 none, else kind + 1."""
+    """Tokens that may be personal data and their labels: 0 none, else kind + 1.
+
+    A pattern match is one token, and so is a number written in groups.
+    """
     tokens, labels, at = [], [], 0
+    known = {d[-7:]: d for s, e, k in spans if KINDS[k] in ("card", "phone") for d in [_digits(text[s:e])]}
+    groups: list[tuple[int, int]] = []
+    last = None
+
+    def close() -> None:
+        found = [(s - (text[s - 1 : s] == "(" and ")" in text[s:e]), e) for s, e in _numbers(text, groups, known)]
+        tokens.extend(found)
+        labels.extend([0] * len(found))
+        groups.clear()
+
     for m in _WORD.finditer(text) if _ANY.search(text) else ():
         raw = m[0]
         if not _ANY.search(raw):
@@ -90,23 +144,52 @@ def _tokens(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[i
             continue
         while at < len(spans) and spans[at][1] <= start:
             at += 1
-        label = next((k + 1 for s, e, k in spans[at : at + 4] if s < end and e > start), 0)
-        tokens.append((start, end))
-        labels.append(label)
+        match = next((x for x in spans[at : at + 4] if x[0] < end and x[1] > start), None)
+        group = match is None and _GROUP.fullmatch(text, start, end)
+        if groups and not (group and _GAP.fullmatch(text, groups[-1][1], start)):
+            close()
+        if group:
+            groups.append((start, end))
+        elif match and match == last:
+            tokens[-1] = (tokens[-1][0], end)
+        else:
+            tokens.append((start, end))
+            labels.append(match[2] + 1 if match else 0)
+        last = match
+    close()
     return tokens, labels
 
 
 def _shape(token: str) -> str:
     """Runs of digits by length, of letters as one sign, the rest as it is.
 
-    Numbers as long as a card's are marked if their check digit is wrong.
+    Numbers have the same shape with and without a country code, whatever signs
+    part their groups. Those as long as a card's are marked if their check digit
+    is wrong.
     """
+    token = _COUNTRY.sub("", token[:64])
     digits = _digits(token)
-    wrong = "!" * (12 <= len(digits) <= 19 and not _luhn(digits))
-    token = re.sub(r"[^\W\d_]+", "a", token[:64])
+    wrong = "!" * (12 <= len(digits) <= 19 and not re.search(r"[^0-9 ()-]", token) and not _luhn(digits))
+    token = re.sub(r"[ ()-]+", "-", re.sub(r"[^\W\d_]+", "a", token)).strip("-")
     return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", token) + wrong
 
 
+def _likely_part(text: str, token: tuple[int, int], shapes: dict) -> tuple[int, int]:
+    """The longest part of a number in groups that has the shape of personal data, else ``token``.
+
+    Other numbers may stand right before or after it.
+    """
+    groups = [m.span() for m in _WORD.finditer(text, *token)]
+    if len(groups) < 3 or _shape(text[slice(*token)]) in shapes:
+        return token
+    for n in range(len(groups) - 1, 1, -1):
+        for first, last in zip(groups, groups[n - 1 :], strict=False):
+            counts = shapes.get(_shape(text[first[0] : last[1]]), [1])
+            if 2 * counts[0] < sum(counts):
+                return first[0], last[1]
+    return token
+
+
 def _links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Pairs of tokens that repeat or resemble each other, as a chain per likeness.
 
@@ -169,6 +252,10 @@ def infer(text: str, spans: list[Span], model: dict) -> list[Span]:
         return []
     links = _links(text, tokens)
     rates, linked = np.array(model["rates"]), {i for pair in links for i in pair}
+    tokens = [
+        token if label or i in linked else _likely_part(text, token, model["shapes"])
+        for i, (token, label) in enumerate(zip(tokens, labels, strict=True))
+    ]
     own = np.zeros((len(tokens), 5))
     for i, ((start, end), label) in enumerate(zip(tokens, labels, strict=True)):
         counts = np.array(model["shapes"].get(_shape(text[start:end]), [0] * 5)) + rates[int(i in linked)]

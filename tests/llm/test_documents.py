@@ -212,8 +212,21 @@ def test_shape_alone_tells_a_phone_number():
     """Numbers are made up for the test."""
     seen = [f"Call +1 ({200 + i}) 555-{1000 + i} now, {i} of 4539148803436{i:03}" for i in range(100)]
     model = private_data.train(iter(seen))
-    text = "Ask for Jo at (555) 987-6543 today"
-    masked = private_data._masked(text, private_data.infer(text, private_data.base_spans(text), model))
-    assert not set("987-6543") & set(masked) and "<phone>" in masked
+    for text in ("Ask for Jo at (555) 987-6543 today", "Ask at desk 12 555 987-6543 today"):
+        masked = private_data._masked(text, private_data.infer(text, private_data.base_spans(text), model))
+        assert "987" not in masked and "6543" not in masked and "<phone>" in masked
     for other in ("It took 12 days", "Order 4539148803436468 is late", "Part ab12345x, again ab12345x"):
         assert private_data.infer(other, private_data.base_spans(other), model) == []
+
+
+def test_numbers_in_groups_link_to_their_repeats():
+    """Numbers are made up for the test."""
+    model = private_data.train(iter([f"Row {i} of {i * 7} has x{i}y" for i in range(50)]))
+    for text, repeats in {
+        "Call +44 20 7946 0018 now. Or 020 7946 0018 from here": ["020 7946 0018"],
+        "Call +44 20 7946 0018 now. Desk 12 020 7946 0018 9 to 5": ["020 7946 0018"],
+        "Card 4539148803436467, read as 12 4539 1488 0343 6467 1": ["4539 1488 0343 6467"],
+        "Card 4539 1488 0343 6467, ending in 8803436467": ["8803436467"],
+    }.items():
+        added = private_data.infer(text, private_data.base_spans(text), model)
+        assert [text[a:b] for a, b, _ in added] == repeats
