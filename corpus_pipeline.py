@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountpulse.llm import mixing, packing, private_data, queries, shingles
-from accountpulse.session import ensure_checkpoint_dir
+from accountpulse.session import cut_lineage, ensure_checkpoint_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -31,11 +31,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document of each group linked by five-word shingles at a similarity of 0.8 or more.
 
     The row with the smallest doc_id stays; rows without doc_id and text-less rows all stay.
+    Rows are told apart by a hash of doc_id and text, as a doc_id can occur with several texts.
     """
     ensure_checkpoint_dir(spark)
-    groups = shingles.jaccard_components(docs, n=5, similarity=0.8)
-    gone = groups.where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
+    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = shingles.jaccard_components(rows, n=5, similarity=0.8, key="row").where("row IS NOT NULL")
+    members = cut_lineage(groups.join(rows.select("row", "doc_id").distinct(), "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    gone = members.select("row").distinct().join(first, "row", "left_anti")
+    kept = rows.join(gone, "row", "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from accountpulse.llm import mixing, packing, passages, private_data, quality, queries, sharding, shingles, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,6 +125,15 @@ def test_similar_documents_match_brute_force(docs, empty):
     assert shingles.jaccard_components(empty).count() == 0
 
 
+def test_near_copies_go_by_row(spark, rows_of):
+    words = [f"word{i}" for i in range(200)]
+    text, near, other = " ".join(words), " ".join([*words, "end"]), " ".join(reversed(words))
+    rows = [(1, text), (2, near), (2, other), (3, near), (4, None), (5, ""), (None, near)]
+    docs = rows_of([(d, t, "en", "a", 0) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, text), (2, other), (4, None), (5, ""), (None, near)])
+
+
 def test_repeated_strings_are_removed_exactly(docs, empty):
     length = 40
     texts = [(d, (t or "").encode()) for d, t in _source(docs)]
