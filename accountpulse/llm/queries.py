@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm import chat, mixing, packing, passages, private_data, quality, sharding, shingles, toxicity, vectors
+from accountpulse.llm import chat, decontamination, mixing, packing, passages, private_data, quality, sharding, shingles, toxicity, vectors
 from accountpulse.session import ensure_checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -107,3 +107,18 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in the text of every document."""
     return private_data.find_private_data(_read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and items of ``benchmark`` that every document repeats in passages of ten words or more."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_overlap(docs, _read(spark, data_dir, "benchmark"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        "n_items",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest",
+    )

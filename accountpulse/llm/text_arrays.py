@@ -118,8 +118,9 @@ def text_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) ->
         first = last
 
 
-def words(run: TextRun) -> Words:
-    inside = ~SPACE[run.data]
+def words(run: TextRun, between: np.ndarray = SPACE) -> Words:
+    """Words of all documents: longest runs of bytes that are not marked in ``between``."""
+    inside = ~between[run.data]
     edges = np.zeros(len(inside) + 1, bool)
     edges[1:-1] = inside[1:] != inside[:-1]
     if len(inside):
