@@ -98,36 +98,37 @@ def classification_report(pred: DataFrame, label: str = "is_churned") -> DataFra
     return report_from_counts(confusion_counts(pred, label))
 
 
-def roc_auc(pred: DataFrame, label: str = "is_churned", score: str = "probability") -> DataFrame:
-    """Exact area under the ROC curve, ties counting one half.
+def roc_auc(
+    pred: DataFrame, label: str = "is_churned", score: str = "probability", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Exact area under the ROC curve, ties counting one half; one row, or one per value of ``by``.
 
     AUC = sum over churned accounts of (retained accounts scored lower + half
     of those scored equal), over n0 * n1. Scores are first reduced to
     distinct values with their class counts. The running count of retained
     accounts is distributed by a monotone bucket of the score: a table of
-    per-bucket totals (at most AUC_BUCKETS + 1 rows) gives each bucket's
-    offset, and the running sum inside a bucket is a window over that bucket
-    only.
+    per-bucket totals (at most AUC_BUCKETS + 1 rows per value of ``by``) gives
+    each bucket's offset, and the running sum inside a bucket is a window over
+    that bucket only.
     """
     s = F.col(score)
-    per_score = pred.groupBy(score).agg(
+    per_score = pred.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     ).withColumn("_b", F.least(F.floor(s * AUC_BUCKETS), F.lit(AUC_BUCKETS)).cast("int"))
-    bucket_neg = per_score.groupBy("_b").agg(F.sum("neg").alias("_bneg"))
-    offsets = bucket_neg.withColumn(
-        "_off",
-        F.coalesce(F.sum("_bneg").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_b", "_off")
-    within = Window.partitionBy("_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.join(F.broadcast(offsets), "_b").withColumn(
+    bucket_neg = per_score.groupBy(*by, "_b").agg(F.sum("neg").alias("_bneg"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_neg.withColumn("_off", F.coalesce(F.sum("_bneg").over(before), F.lit(0))).select(*by, "_b", "_off")
+    within = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_score.join(F.broadcast(offsets), [*by, "_b"]).withColumn(
         "neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     )
-    agg = ranked.agg(
+    agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_u"),
         F.sum("pos").alias("n1"),
         F.sum("neg").alias("n0"),
     )
     return agg.select(
+        *by,
         F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.col("_u") / (F.col("n1").cast("double") * F.col("n0"))).alias("roc_auc"),
         (F.coalesce(F.col("n0"), F.lit(0)) + F.coalesce(F.col("n1"), F.lit(0))).cast("bigint").alias("n_test"),
         F.coalesce(F.col("n1"), F.lit(0)).cast("bigint").alias("n_churned"),

@@ -453,6 +453,46 @@ GROUP BY month, from_segment, to_segment
 """
 
 
+def _known_at(table: str, measures: tuple[str, ...]) -> str:
+    """For every account and month start, the latest three months among the rows loaded before it."""
+    order = ", ".join(f"f.{m} DESC NULLS LAST" for m in measures)
+    return f"""
+SELECT * FROM (
+  SELECT s.company_id, s.month AS as_of, f.month, {", ".join(f"f.{m}" for m in measures)}
+  FROM ({ACCOUNT_MONTH_SPINE}) s
+  JOIN {table} f ON f.company_id = s.company_id AND f.loaded_at < s.month::TIMESTAMP
+  QUALIFY row_number() OVER (PARTITION BY s.company_id, s.month, f.month ORDER BY f.loaded_at DESC, {order}) = 1)
+QUALIFY row_number() OVER (PARTITION BY company_id, as_of ORDER BY month DESC) <= 3"""
+
+
+CHURN_TRAINING_HISTORY = f"""
+WITH u AS (
+  SELECT company_id, as_of, avg(active_users) AS active, avg(features_used) AS features, count(*) AS n,
+         arg_min_null(active_users, month) AS a, arg_max_null(active_users, month) AS z
+  FROM ({_known_at("usage_monthly", USAGE_MEASURES)}) GROUP BY ALL),
+s AS (
+  SELECT company_id, as_of, avg(avg_resolution_hours) AS hours, sum(tickets_raised) AS tickets, sum(tickets_breached_sla) AS breached
+  FROM ({_known_at("support_monthly", SUPPORT_MEASURES)}) GROUP BY ALL),
+b AS (
+  SELECT company_id, as_of, avg(payment_delay_days) AS delay, sum(payment_failed) AS failures
+  FROM ({_known_at("billing_monthly", BILLING_MEASURES)}) GROUP BY ALL)
+SELECT c.company_id, p.month AS as_of,
+       CASE WHEN c.seats_licensed > 0 THEN coalesce(u.active, 0) / c.seats_licensed ELSE 0.0e0 END AS seat_utilization,
+       coalesce(u.features, 0.0e0) AS avg_features_used,
+       coalesce(s.hours, 0.0e0) AS avg_resolution_hours,
+       CASE WHEN s.tickets > 0 THEN coalesce(s.breached, 0)::DOUBLE / s.tickets ELSE 0.0e0 END AS sla_breach_rate,
+       coalesce(b.delay, 0.0e0) AS avg_payment_delay,
+       coalesce(b.failures, 0)::BIGINT AS payment_failures,
+       CASE WHEN u.n >= 2 AND u.a <> 0 AND u.z IS NOT NULL THEN (u.z - u.a)::DOUBLE / u.a ELSE 0.0e0 END AS usage_trend_pct,
+       CASE WHEN c.churn_month >= p.month AND c.churn_month < p.month + INTERVAL 3 MONTH THEN 1 ELSE 0 END::INTEGER AS churns_soon
+FROM ({ACCOUNT_MONTH_SPINE}) p JOIN companies c USING (company_id)
+LEFT JOIN u ON u.company_id = c.company_id AND u.as_of = p.month
+LEFT JOIN s ON s.company_id = c.company_id AND s.as_of = p.month
+LEFT JOIN b ON b.company_id = c.company_id AND b.as_of = p.month
+WHERE p.month <= DATE '2024-11-01' AND (c.churn_month IS NULL OR c.churn_month >= p.month)
+"""
+
+
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
     return f"""
@@ -546,6 +586,7 @@ QUERIES: dict[str, str] = {
     "health_segment_transitions": HEALTH_SEGMENT_TRANSITIONS,
     "health_score_drift": HEALTH_SCORE_DRIFT,
     "health_validation_report": HEALTH_VALIDATION_REPORT,
+    "churn_training_history": CHURN_TRAINING_HISTORY,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
 }

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from accountpulse.plans import base_queries, health_queries, lifecycle_queries, model_queries
+from accountpulse.plans import base_queries, forecast_queries, health_queries, lifecycle_queries, model_queries
 from accountpulse.plans.reference_sql import QUERIES
 from tests.conftest import assert_same_rows, duck_frame, spark_frame
 
 JOBS = {
     name: getattr(mod, name)
-    for mod in (base_queries, health_queries, lifecycle_queries, model_queries)
+    for mod in (base_queries, forecast_queries, health_queries, lifecycle_queries, model_queries)
     for name in QUERIES
     if hasattr(mod, name)
 }
