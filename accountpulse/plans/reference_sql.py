@@ -493,6 +493,54 @@ WHERE p.month <= DATE '2024-11-01' AND (c.churn_month IS NULL OR c.churn_month >
 """
 
 
+def _replayed(table: str, measures: tuple[str, ...]) -> str:
+    """For every account and load time, the latest three months among the rows loaded until then."""
+    order = ", ".join(f"f.{m} DESC NULLS LAST" for m in measures)
+    return f"""
+SELECT * FROM (
+  SELECT t.company_id, t.at_time, f.month, {", ".join(f"f.{m}" for m in measures)}
+  FROM times t JOIN {table} f ON f.company_id = t.company_id AND f.loaded_at <= t.at_time
+  QUALIFY row_number() OVER (PARTITION BY t.company_id, t.at_time, f.month ORDER BY f.loaded_at DESC, {order}) = 1)
+QUALIFY row_number() OVER (PARTITION BY company_id, at_time ORDER BY month DESC) <= 3"""
+
+
+_REPLAYED_FEATURES = f"""
+WITH times AS (
+  SELECT company_id, loaded_at AS at_time FROM usage_monthly UNION SELECT company_id, loaded_at FROM support_monthly
+  UNION SELECT company_id, loaded_at FROM billing_monthly),
+u AS (
+  SELECT company_id, at_time, avg(active_users) AS active, avg(features_used) AS features, count(*) AS n,
+         arg_min_null(active_users, month) AS a, arg_max_null(active_users, month) AS z
+  FROM ({_replayed("usage_monthly", USAGE_MEASURES)}) GROUP BY ALL),
+s AS (
+  SELECT company_id, at_time, avg(avg_resolution_hours) AS hours, sum(tickets_raised) AS tickets, sum(tickets_breached_sla) AS breached
+  FROM ({_replayed("support_monthly", SUPPORT_MEASURES)}) GROUP BY ALL),
+b AS (
+  SELECT company_id, at_time, avg(payment_delay_days) AS delay, sum(payment_failed) AS failures
+  FROM ({_replayed("billing_monthly", BILLING_MEASURES)}) GROUP BY ALL)
+SELECT c.company_id, t.at_time,
+       CASE WHEN c.seats_licensed > 0 THEN coalesce(u.active, 0) / c.seats_licensed ELSE 0.0e0 END AS seat_utilization,
+       coalesce(u.features, 0.0e0) AS avg_features_used, coalesce(s.hours, 0.0e0) AS avg_resolution_hours,
+       CASE WHEN s.tickets > 0 THEN coalesce(s.breached, 0)::DOUBLE / s.tickets ELSE 0.0e0 END AS sla_breach_rate,
+       coalesce(b.delay, 0.0e0) AS avg_payment_delay, coalesce(b.failures, 0)::BIGINT AS payment_failures,
+       CASE WHEN u.n >= 2 AND u.a <> 0 AND u.z IS NOT NULL THEN (u.z - u.a)::DOUBLE / u.a ELSE 0.0e0 END AS usage_trend_pct
+FROM companies c JOIN times t USING (company_id)
+LEFT JOIN u ON u.company_id = c.company_id AND u.at_time = t.at_time
+LEFT JOIN s ON s.company_id = c.company_id AND s.at_time = t.at_time
+LEFT JOIN b ON b.company_id = c.company_id AND b.at_time = t.at_time
+"""
+
+AT_RISK_ALERTS = f"""
+SELECT company_id, at_time AS alerted_at, health_score, previous_score
+FROM (SELECT company_id, at_time, health_score, health_segment,
+             coalesce(lag(health_score) OVER w, 52.5e0) AS previous_score,
+             coalesce(lag(health_segment) OVER w, 'Stable') AS previous_segment
+      FROM ({_scores(_dimensions(_REPLAYED_FEATURES, "company_id, at_time"), "company_id, at_time")})
+      WINDOW w AS (PARTITION BY company_id ORDER BY at_time))
+WHERE health_segment = 'At-Risk' AND previous_segment <> 'At-Risk'
+"""
+
+
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
     return f"""
@@ -587,6 +635,7 @@ QUERIES: dict[str, str] = {
     "health_score_drift": HEALTH_SCORE_DRIFT,
     "health_validation_report": HEALTH_VALIDATION_REPORT,
     "churn_training_history": CHURN_TRAINING_HISTORY,
+    "at_risk_alert_stream": AT_RISK_ALERTS,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
 }
