@@ -53,6 +53,7 @@ def upsert_current(deliveries: DataFrame, path: str, table: str) -> DataFrame:
     schema = schemas.FACT_TABLES[table]
     cols = schema.fieldNames()
     incoming = deliveries.select(*cols)
+    writers.finish_overwrites(spark, path, ("month",))
     if writers.table_exists(spark, path):
         # the months a batch touches are few (one per calendar month), so they
         # are collected and become a partition filter: only those month

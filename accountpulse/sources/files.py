@@ -42,3 +42,9 @@ def latest_run(spark: SparkSession, folder: str, last: str = "") -> str | None:
     """The newest run in ``folder`` that finished table ``last`` (by default the run itself)."""
     runs = sorted((n for n in names(spark, folder) if n.startswith("run-")), reverse=True)
     return next((f"{folder}/{n}" for n in runs if "_SUCCESS" in names(spark, f"{folder}/{n}/{last}".rstrip("/"))), None)
+
+
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file ``name`` into ``folder``."""
+    fs, at = _locate(spark, f"{folder}/{name}")
+    fs.create(at, True).close()

@@ -1,9 +1,9 @@
 """Readers for the base tables and the saved feature tables.
 
-Every table is read with its fixed schema. Before the data is touched the
-stored schema is compared with the expected one (for Parquet that is a footer
-read; for CSV the header line), so a missing column or a changed type fails
-the job at once instead of turning into a column of nulls.
+Every table is read with its fixed schema. A missing column or a changed type fails
+the job instead of turning into a column of nulls, whichever file of the table it is
+in: a CSV file's header line is checked as the file is read, Parquet files are checked
+before by a job that reads little more than their footers.
 """
 
 from __future__ import annotations
@@ -60,25 +60,63 @@ def _as_declared(c: str, t: T.DataType) -> Column:
     return F.col(c).cast(t).alias(c) if isinstance(t, T.TimestampType) else F.col(c)
 
 
+# CSV as this library writes it: quotes are doubled inside quoted text, which may hold line
+# breaks and outer spaces. An empty field is null, a quoted one empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
+# Stands for an empty field while reading; text can't be equal to it.
+_NO_VALUE = "\x00"
+
+# Values beyond all real ones, as Spark SQL, by type. Where a Parquet file lacks a column, its rows
+# show this value if the schema names it as the column's default.
+_ABSENT = {
+    T.StringType(): "'\U0010ffff column is absent'",
+    T.LongType(): "-9223372036854775807L",
+    T.IntegerType(): "-2147483647",
+    T.DoubleType(): "-1.7976931348623157E308D",
+    T.DateType(): "DATE'9999-12-30'",
+    T.TimestampType(): "TIMESTAMP'9999-12-30 00:00:00'",
+}
+
+
+def absent_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Columns of ``schema`` that some Parquet file in ``path`` lacks; the first such file found tells.
+
+    The statistics in the footers of complete files rule the searched values out,
+    so that only files without a column are read.
+    """
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema.fields])
+    absent = {f.name: F.col(f.name) == F.expr(_ABSENT[f.dataType]) for f in schema.fields}
+    any_absent = F.lit(False)
+    for condition in absent.values():
+        any_absent = any_absent | condition
+    found = spark.read.schema(marked).parquet(path).where(any_absent).select(*[c.alias(n) for n, c in absent.items()]).first()
+    return [n for n in absent if found[n]] if found else []
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table with ``schema``: checked, in schema order, NaN as null."""
     if fmt == "parquet":
-        df = spark.read.parquet(path)
-        check_schema(df.schema, schema, path)
+        check_schema(spark.read.parquet(path).schema, schema, path)
+        if not files.is_file(spark, path) and (absent := absent_columns(spark, path, schema)):
+            raise SchemaMismatch(f"{path}: a file lacks {', '.join(absent)}")
+        df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        header = spark.read.option("header", True).csv(path).schema
+        reader = spark.read.options(**CSV_OPTIONS).option("nullValue", _NO_VALUE)
+        header = reader.csv(path).schema
         check_schema(
             T.StructType([T.StructField(f.name, T.StringType()) for f in header.fields]),
             T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]),
             path,
         )
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        # Only free text holds line breaks; files without it can be split over tasks.
+        free_text = any(f.dataType == T.StringType() and f.name != "company_id" for f in schema.fields)
+        df = reader.schema(schema).options(enforceSchema=False, mode="FAILFAST", multiLine=free_text).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return df.select([_as_declared(f.name, f.dataType) for f in schema.fields])
@@ -140,10 +178,33 @@ def stream_source(spark: SparkSession, path: str) -> str:
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """A stream of deliveries of one table, with its fixed schema and NaN as null."""
+    """A stream of deliveries of one table, with its fixed schema and NaN as null.
+
+    CSV lines that don't fit the schema stop the stream; ``read_csv_lines`` keeps them instead.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = stream_source(spark, path)
-    df = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
+    if fmt == "csv":
+        df = reader.options(**CSV_OPTIONS, nullValue=_NO_VALUE, enforceSchema=False, mode="FAILFAST").csv(source)
+    else:
+        df = reader.parquet(source)
     return df.select([_as_declared(f.name, f.dataType) for f in schema.fields])
+
+
+REJECTED = "rejected_line"
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of CSV lines: the columns of ``schema`` and ``rejected_line``.
+
+    A line with a field that doesn't parse as its column's type, or with too many or
+    too few fields, is in ``rejected_line`` as it was delivered; what could be parsed
+    of it stands in the other columns. Read all columns, or lines are not parsed whole.
+    """
+    reader = spark.readStream.schema(T.StructType([*schema.fields, T.StructField(REJECTED, T.StringType())]))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    options = {"nullValue": _NO_VALUE, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": REJECTED}
+    return reader.options(**CSV_OPTIONS, **options).csv(stream_source(spark, path))

@@ -22,6 +22,7 @@ def run_current_stream(
     table_path: str,
     checkpoint_path: str,
     max_files_per_batch: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Process every delivery available at ``source`` into ``table_path``; return the table.
 
@@ -29,7 +30,7 @@ def run_current_stream(
     stop. Calling it again resumes from ``checkpoint_path``.
     """
     schema = schemas.FACT_TABLES[table]
-    stream = readers.read_stream(spark, source, schema, max_files=max_files_per_batch)
+    stream = readers.read_stream(spark, source, schema, fmt, max_files_per_batch)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         current.upsert_current(batch, table_path, table)
