@@ -42,20 +42,29 @@ class _Fit:
 
 
 def fit_logistic_groups(
-    rows: DataFrame, group: str, features: Sequence[str], label: str, weight: str, c: float = 0.5, tol: float = 1e-9
+    rows: DataFrame,
+    group: str,
+    features: Sequence[str],
+    label: str,
+    weight: str,
+    c: float = 0.5,
+    tol: float = 1e-9,
+    start: dict[Hashable, np.ndarray] | None = None,
 ) -> dict[Hashable, np.ndarray]:
     """Coefficients per value of ``group``, the intercept last.
 
     Minimises c * sum(weight * log loss) + half the squared coefficients, the
     intercept left out, for every group on its own rows. ``rows`` is read once per
-    step, so pass a stored table. The number of groups must be small.
+    step, so pass a stored table. The number of groups must be small. ``start`` has
+    coefficients to begin with for every group; fewer steps are needed if they are near.
     """
     spark = rows.sparkSession
     inputs = [*[F.col(f) for f in features], F.lit(1.0)]
     k = len(inputs)
     penalty = np.append(np.ones(k - 1), 0.0)
     kind = next(f.dataType for f in rows.schema.fields if f.name == group).simpleString()
-    open_ = {r[0]: _Fit(np.zeros(k)) for r in rows.select(group).distinct().collect()}
+    start = start or {r[0]: np.zeros(k) for r in rows.select(group).distinct().collect()}
+    open_ = {g: _Fit(np.asarray(at, float)) for g, at in start.items()}
     done: dict[Hashable, np.ndarray] = {}
     while open_:
         points = spark.createDataFrame(

@@ -209,14 +209,14 @@ def training_weights(class_counts: dict[int, int], test_size: float) -> dict[int
 
 
 def fit_churn_model(
-    zscores: DataFrame,
     split: DataFrame,
     scaler: Scaler,
     settings: ModelSettings = ModelSettings(),
     class_counts: dict[int, int] | None = None,
 ) -> ChurnModel:
-    """Weighted, L2-penalised logistic regression on the training accounts.
+    """Weighted, L2-penalised logistic regression on the training accounts of ``split``.
 
+    ``split`` has the z values, the label and ``in_test`` side by side.
     Minimises C * sum(w * logloss) + 0.5 * |b|^2 with an unpenalised
     intercept. MLlib averages the loss over the weights, so the same optimum
     is reached with regParam = 1 / (C * sum of weights) and no internal
@@ -232,10 +232,7 @@ def fit_churn_model(
         raise ValueError("both classes need training accounts to fit the churn model")
     sum_w = sum(n * w for n, w in w_rows.values())
     weight_col = F.when(F.col(label) == 1, F.lit(w_rows[1][1])).otherwise(F.lit(w_rows[0][1]))
-    train = (
-        zscores.join(split.where(~F.col("in_test")).select("company_id"), "company_id", "left_semi")
-        .select(*feats, F.col(label).cast("double").alias("label"), weight_col.alias("w"))
-    )
+    train = split.where(~F.col("in_test")).select(*feats, F.col(label).cast("double").alias("label"), weight_col.alias("w"))
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(train).select("features", "label", "w")
     assembled = assembled.persist()
     try:
@@ -272,12 +269,11 @@ def score_features(features: DataFrame, model: ChurnModel) -> F.Column:
 
 
 def holdout_predictions(
-    zscores: DataFrame, split: DataFrame, model: ChurnModel, threshold: float = 0.5, label: str = "is_churned"
+    split: DataFrame, model: ChurnModel, threshold: float = 0.5, label: str = "is_churned"
 ) -> DataFrame:
     """Unrounded probability and predicted class of every holdout account."""
-    test = zscores.join(split.where(F.col("in_test")).select("company_id"), "company_id", "left_semi")
     p = logistic(model.margin_from_z())
-    return test.select(
+    return split.where("in_test").select(
         "company_id",
         label,
         p.alias("probability"),

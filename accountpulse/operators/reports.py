@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from accountpulse.config import AT_RISK, CANDIDATE_FEATURES, EXPANSION_READY
-from accountpulse.functions.expressions import pearson, r1, r2, r3
+from accountpulse.functions.expressions import normalized_text, pearson, r1, r2, r3
 
 
 def figures(df: DataFrame, section: str, name: F.Column, value: F.Column) -> DataFrame:
@@ -317,3 +317,25 @@ def account_action_list(scored_with_driver: DataFrame, k: int = 10) -> DataFrame
             F.col("main_driver").alias("reason"),
         )
     )
+
+
+def reasons_by_driver(with_drivers: DataFrame, events: DataFrame) -> DataFrame:
+    """Churned accounts and their lost revenue by stated reason and main driver of risk.
+
+    An account's reason is that of its cancellation recorded last among those that
+    state one, in lower case and without outer white space; null if none does.
+    ``with_drivers`` has ``main_driver`` beside the health columns.
+    """
+    reason = normalized_text("reason")
+    stated = (
+        events.where((normalized_text("event_type") == "cancellation") & (reason != ""))
+        .groupBy("company_id")
+        .agg(F.max(F.struct("recorded_at", "event_id", reason.alias("reason"))).alias("_last"))
+        .select("company_id", F.col("_last.reason").alias("stated_reason"))
+    )
+    departed = with_drivers.where("is_churned = 1").select("company_id", "main_driver", "mrr")
+    return (
+        departed.join(stated, "company_id", "left")
+        .groupBy("stated_reason", "main_driver")
+        .agg(F.count("*").alias("n_accounts"), F.sum(F.coalesce("mrr", F.lit(0))).cast("long").alias("lost_mrr"))
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from accountpulse.config import RECENT_ROWS, HealthWeights, SegmentCuts
+from accountpulse.config import AT_RISK, RECENT_ROWS, HealthWeights, SegmentCuts
 from accountpulse.functions.expressions import guarded_ratio, r1
 from accountpulse.operators import current, health
 from accountpulse.operators.lifecycle import _as_date, account_month_spine
@@ -165,3 +165,32 @@ def score_drift(snapshots: DataFrame, drop: float = 10.0) -> DataFrame:
     ).where(F.col("previous_score").isNotNull())
     change = r1(F.col("health_score") - F.col("previous_score"))
     return with_previous.withColumn("change", change).withColumn("sudden_drop", F.col("change") <= -drop)
+
+
+def at_risk_episodes(snapshots: DataFrame, accounts: DataFrame, anchor: str = "2025-01-01") -> DataFrame:
+    """Longest runs of consecutive months in which an account is At-Risk, with how each ended.
+
+    A churned account counts only before its churn month. ``outcome`` is churned if
+    the account left in the month after the run, open if the run reaches ``anchor``,
+    and recovered otherwise. Within a run, a month's number less its rank among the
+    account's At-Risk months stays the same; that difference names the run.
+    """
+    known = accounts.select("company_id", "churn_month", F.coalesce("mrr", F.lit(0)).alias("mrr"))
+    at_risk = snapshots.where(F.col("health_segment") == AT_RISK).join(known, "company_id")
+    at_risk = at_risk.where("churn_month IS NULL OR month < churn_month")
+    rank = F.row_number().over(Window.partitionBy("company_id").orderBy("month"))
+    runs = at_risk.withColumn("_run", F.year("month") * 12 + F.month("month") - rank)
+    end = F.col("end_month")
+    outcome = F.when(F.col("_churn") == F.add_months(end, 1), "churned").when(end == _as_date(anchor), "open").otherwise("recovered")
+    return (
+        runs.groupBy("company_id", "_run")
+        .agg(
+            F.min("month").alias("start_month"),
+            F.max("month").alias("end_month"),
+            F.count("*").cast("int").alias("n_months"),
+            F.min("health_score").alias("lowest_score"),
+            F.max("churn_month").alias("_churn"),
+            F.max("mrr").alias("mrr"),
+        )
+        .select("company_id", "start_month", "end_month", "n_months", "lowest_score", outcome.alias("outcome"), "mrr")
+    )

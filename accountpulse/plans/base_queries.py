@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the base tables and
 returns a DataFrame. Jobs that write do so under the session's storage root
 (see ``accountpulse.sources.writers.storage_root``), one folder per input
-folder, replacing earlier output.
+folder; each run writes to a folder of its own, so earlier results stay readable.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from accountpulse.config import RECENT_ROWS
 from accountpulse.functions.expressions import rows
 from accountpulse.operators import current, reports, validation
 from accountpulse.plans.health_job import BaseTables, health_features, output_root
-from accountpulse.sources import readers, schemas, writers
+from accountpulse.sources import files, readers, schemas, writers
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def write_base_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 
 def load_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_base_tables(spark, data_dir, f"{output_root(spark, data_dir)}/base")
+    return write_base_tables(spark, data_dir, files.new_run(f"{output_root(spark, data_dir)}/base"))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def base_summary(accounts: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
 
 def base_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base tables, then summarise what was written and save the summary."""
-    out = f"{output_root(spark, data_dir)}/base"
+    out = files.new_run(f"{output_root(spark, data_dir)}/base")
     write_base_tables(spark, data_dir, out)
     written = {name: spark.read.schema(schema).parquet(f"{out}/{name}") for name, schema in schemas.BASE_TABLES.items()}
     summary = base_summary(written["companies"], written)
@@ -136,17 +136,17 @@ def fact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine untrustworthy fact rows with their rule; pass the rest on.
 
     Each fact table is joined to the accounts once and written once, to
-    ``checked/<table>`` partitioned by ``passed``: the ``passed=false``
+    ``checked/<run>/<table>`` partitioned by ``passed``: the ``passed=false``
     partition is the quarantine (rows with their broken rules), the
     ``passed=true`` partition the rows passed on unchanged. Returns the
     per-key rule counts over the quarantine.
     """
     base = BaseTables.read(spark, data_dir)
     facts = {"usage_monthly": base.usage, "support_monthly": base.support, "billing_monthly": base.billing}
-    root = output_root(spark, data_dir)
+    root = files.new_run(f"{output_root(spark, data_dir)}/checked")
     quarantine, clean = {}, {}
     for table, df in facts.items():
-        path = f"{root}/checked/{table}"
+        path = f"{root}/{table}"
         flagged = validation.flag_rows(df, base.accounts, table).withColumn("passed", F.size("broken_rules") == 0)
         writers.write_table(flagged, path, partition_by=("passed",))
         stored = spark.read.schema(flagged.schema).parquet(path)

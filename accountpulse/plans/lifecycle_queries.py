@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.operators import lifecycle
-from accountpulse.plans.health_job import output_root
-from accountpulse.sources import readers, schemas, writers
+from accountpulse.operators import lifecycle, revenue, snapshots
+from accountpulse.plans.health_job import BaseTables, output_root
+from accountpulse.sources import files, readers, schemas, writers
 
 ANCHOR = "2025-01-01"
 CALENDAR_MONTHS = 24
@@ -55,7 +55,7 @@ def write_lifecycle_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def prepare_lifecycle_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{output_root(spark, data_dir)}/lifecycle"
+    out = files.new_run(f"{output_root(spark, data_dir)}/lifecycle")
     counts = write_lifecycle_tables(spark, data_dir, out)
     spark.createDataFrame(sorted(counts.items()), "table_name string, rows_written bigint").coalesce(1).write.mode(
         "overwrite"
@@ -63,3 +63,21 @@ def prepare_lifecycle_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.COMPANIES).parquet(f"{out}/companies").select(
         *[F.col(c) for c in schemas.COMPANIES.fieldNames()]
     )
+
+
+def monthly_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where invoiced revenue comes from and goes to, month by month."""
+    billing = readers.read_monthly(spark, data_dir, "billing")
+    return revenue.monthly_movement(readers.read_accounts(spark, data_dir), billing, ANCHOR, CALENDAR_MONTHS)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and revenue that each signup cohort keeps, by months since signup."""
+    return revenue.retention_cohorts(readers.read_accounts(spark, data_dir), ANCHOR, CALENDAR_MONTHS)
+
+
+def at_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken At-Risk spell of an account and how it ended."""
+    base = BaseTables.read(spark, data_dir)
+    monthly = snapshots.monthly_health_snapshots(base.accounts, base.usage, base.support, base.billing, ANCHOR, CALENDAR_MONTHS)
+    return snapshots.at_risk_episodes(monthly, base.accounts, ANCHOR)

@@ -23,17 +23,23 @@ from accountpulse.sources import files, readers, schemas, writers
 
 @dataclass(frozen=True)
 class ModelRun:
-    """A fitted model with the inputs it was fitted and evaluated on."""
+    """A fitted model with the inputs it was fitted and evaluated on.
+
+    ``split`` has every account's z values, its label and whether it is held out.
+    """
 
     health: DataFrame
-    zscores: DataFrame
     split: DataFrame
     model: model.ChurnModel
     settings: ModelSettings
 
+    @property
+    def zscores(self) -> DataFrame:
+        return self.split.drop("in_test")
+
     def predictions(self) -> DataFrame:
         return model.holdout_predictions(
-            self.zscores, self.split, self.model, self.settings.decision_threshold, self.settings.label
+            self.split, self.model, self.settings.decision_threshold, self.settings.label
         )
 
 
@@ -44,10 +50,9 @@ def fit(health: DataFrame, settings: ModelSettings = ModelSettings(), already_cu
     inputs = model.model_inputs(health, settings)
     scaler, counts = model.input_stats(inputs, settings)
     zscores = model.standardize(inputs, scaler, settings.label)
-    split = model.stratified_split(inputs, settings, counts).select("company_id", settings.label, "in_test")
-    split = cut_lineage(split)
-    fitted = model.fit_churn_model(zscores, split, scaler, settings, counts)
-    return ModelRun(health, zscores, split, fitted, settings)
+    split = cut_lineage(model.stratified_split(zscores, settings, counts))
+    fitted = model.fit_churn_model(split, scaler, settings, counts)
+    return ModelRun(health, split, fitted, settings)
 
 
 def score(

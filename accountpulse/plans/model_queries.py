@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountpulse.config import ModelSettings
-from accountpulse.operators import evaluation, expansion, model, reports
+from accountpulse.config import CANDIDATE_FEATURES, ModelSettings
+from accountpulse.operators import evaluation, expansion, model, reports, selection
 from accountpulse.plans import model_job
 from accountpulse.plans.health_job import BaseTables, health_features, output_root, write_health_table
-from accountpulse.sources import files, readers
+from accountpulse.session import cut_lineage
+from accountpulse.sources import files, readers, schemas, writers
 
 SETTINGS = ModelSettings()
 
@@ -36,7 +37,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = model.model_inputs(_health(spark, data_dir), SETTINGS)
+    # stored once: the statistics and the z values both read it
+    inputs = cut_lineage(model.model_inputs(_health(spark, data_dir), SETTINGS))
     return model.standardize(inputs, model.fit_scaler(inputs, SETTINGS.features), SETTINGS.label)
 
 
@@ -80,17 +82,17 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the model's features; the ranked table is written in rank order."""
+    """Rank the model's features; the ranked table is written in rank order, to a folder of its own per run."""
     run = _run(spark, data_dir)
-    path = f"{output_root(spark, data_dir)}/churn_feature_importance"
-    evaluation.feature_importance(spark, run.model).coalesce(1).orderBy("rank").write.mode("overwrite").parquet(path)
+    path = files.new_run(f"{output_root(spark, data_dir)}/churn_feature_importance")
+    writers.write_table(evaluation.feature_importance(spark, run.model).coalesce(1).orderBy("rank"), path)
     return spark.read.parquet(path)
 
 
 def model_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    path = f"{output_root(spark, data_dir)}/churn_model_metrics"
-    model_job.metrics_report(run).coalesce(1).write.mode("overwrite").parquet(path)
+    path = files.new_run(f"{output_root(spark, data_dir)}/churn_model_metrics")
+    writers.write_table(model_job.metrics_report(run).coalesce(1), path)
     return spark.read.parquet(path)
 
 
@@ -101,6 +103,28 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(outs.scored_path)
 
 
+def score_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health and model jobs with the scored accounts written as CSV, for spreadsheets and dashboards.
+
+    The base tables may themselves be CSV; neither way changes a value. Returns the
+    table as read back from the written files.
+    """
+    features_path = write_health_table(spark, data_dir)
+    _, outs = model_job.run_model_job(spark, features_path, output_root(spark, data_dir), SETTINGS, "csv")
+    return readers.read_table(spark, outs.scored_path, schemas.FEATURES_FINAL, "csv")
+
+
+def churn_driver_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features dropped one by one until every coefficient has the sign that business logic expects."""
+    return selection.select_drivers(cut_lineage(_health(spark, data_dir).select(*CANDIDATE_FEATURES, SETTINGS.label)), SETTINGS)
+
+
+def churn_reasons_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasons that departed customers stated, against the main driver the model names for them."""
+    run = _run(spark, data_dir)
+    return reports.reasons_by_driver(model_job.drivers(run.health, run.model), readers.read_churn_events(spark, data_dir))
+
+
 def expansion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir).select("company_id", "expansion_score", "expansion_flag")
 

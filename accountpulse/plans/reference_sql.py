@@ -541,6 +541,55 @@ WHERE health_segment = 'At-Risk' AND previous_segment <> 'At-Risk'
 """
 
 
+AT_RISK_EPISODES = f"""
+WITH r AS (
+  SELECT s.company_id, s.month, s.health_score, c.churn_month, coalesce(c.mrr, 0) AS mrr,
+         year(s.month) * 12 + month(s.month) - row_number() OVER (PARTITION BY s.company_id ORDER BY s.month) AS run
+  FROM ({MONTHLY_HEALTH_SNAPSHOTS}) s JOIN companies c USING (company_id)
+  WHERE s.health_segment = 'At-Risk' AND (c.churn_month IS NULL OR s.month < c.churn_month))
+SELECT company_id, min(month) AS start_month, max(month) AS end_month, count(*)::INTEGER AS n_months,
+       min(health_score) AS lowest_score,
+       CASE WHEN any_value(churn_month) = max(month) + INTERVAL 1 MONTH THEN 'churned'
+            WHEN max(month) = DATE '2025-01-01' THEN 'open' ELSE 'recovered' END AS outcome,
+       any_value(mrr)::BIGINT AS mrr
+FROM r GROUP BY company_id, run
+"""
+
+MONTHLY_REVENUE_MOVEMENT = f"""
+WITH months AS (SELECT m::DATE AS month FROM generate_series(DATE '2023-02-01', DATE '2025-01-01', INTERVAL 1 MONTH) g(m)),
+r AS (SELECT b.company_id, b.month, b.invoice_amount AS amount FROM ({CURRENT_BILLING_MONTHLY}) b
+      JOIN companies c USING (company_id)
+      WHERE b.invoice_amount > 0 AND b.month BETWEEN DATE '2023-02-01' AND DATE '2025-01-01'),
+x AS (SELECT m.month, coalesce(p.amount, 0) AS p, coalesce(n.amount, 0) AS c,
+             EXISTS (SELECT 1 FROM r e WHERE e.company_id = c.company_id AND e.month < m.month) AS earlier
+      FROM months m CROSS JOIN companies c
+      LEFT JOIN r p ON p.company_id = c.company_id AND p.month = m.month - INTERVAL 1 MONTH
+      LEFT JOIN r n ON n.company_id = c.company_id AND n.month = m.month),
+s AS (SELECT month, sum(p) AS o, coalesce(sum(c) FILTER (p = 0 AND NOT earlier), 0) AS n,
+             coalesce(sum(c) FILTER (p = 0 AND earlier), 0) AS b, coalesce(sum(c - p) FILTER (c > p AND p > 0), 0) AS e,
+             coalesce(sum(p - c) FILTER (p > c AND c > 0), 0) AS d, coalesce(sum(p) FILTER (c = 0), 0) AS l, sum(c) AS z
+      FROM x GROUP BY month)
+SELECT month, o::BIGINT AS opening_mrr, n::BIGINT AS new_mrr, b::BIGINT AS returning_mrr, e::BIGINT AS expansion_mrr,
+       d::BIGINT AS contraction_mrr, l::BIGINT AS lost_mrr, z::BIGINT AS closing_mrr,
+       CASE WHEN o > 0 THEN (o + e - d - l)::DOUBLE / o END AS net_retention
+FROM s
+"""
+
+RETENTION_COHORTS = f"""
+WITH a AS (SELECT company_id, date_trunc('month', signup_date)::DATE AS cohort_month, churn_month, coalesce(mrr, 0) AS mrr FROM companies),
+t AS (SELECT cohort_month, count(*) AS n_accounts, sum(mrr) AS cohort_mrr FROM a GROUP BY 1),
+k AS (SELECT DISTINCT a.cohort_month, s.months_since_signup FROM ({ACCOUNT_MONTH_SPINE}) s JOIN a USING (company_id)),
+r AS (SELECT k.cohort_month, k.months_since_signup, count(a.company_id) AS n_retained, coalesce(sum(a.mrr), 0) AS retained_mrr
+      FROM k LEFT JOIN a ON a.cohort_month = k.cohort_month
+        AND (a.churn_month IS NULL OR a.churn_month > k.cohort_month + to_months(k.months_since_signup))
+      GROUP BY 1, 2)
+SELECT r.cohort_month, r.months_since_signup, t.n_accounts, r.n_retained, r.n_retained / t.n_accounts AS account_retention,
+       t.cohort_mrr::BIGINT AS cohort_mrr, r.retained_mrr::BIGINT AS retained_mrr,
+       CASE WHEN t.cohort_mrr <> 0 THEN r.retained_mrr::DOUBLE / t.cohort_mrr END AS revenue_retention
+FROM r JOIN t USING (cohort_month)
+"""
+
+
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
     return f"""
@@ -636,6 +685,9 @@ QUERIES: dict[str, str] = {
     "health_validation_report": HEALTH_VALIDATION_REPORT,
     "churn_training_history": CHURN_TRAINING_HISTORY,
     "at_risk_alert_stream": AT_RISK_ALERTS,
+    "at_risk_episodes": AT_RISK_EPISODES,
+    "monthly_revenue_movement": MONTHLY_REVENUE_MOVEMENT,
+    "retention_cohorts": RETENTION_COHORTS,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
 }
