@@ -3,8 +3,9 @@
 The first pass scatters rows over buckets that fit in memory, by a seeded hash
 of their values. The second reads one bucket at a time and puts its rows in a
 random order with a Fisher-Yates shuffle. Buckets laid end to end give every
-row one position in a random order of the whole table; positions are dealt to
-the shards in turn, so shard sizes differ by one row at most.
+row one position in a random order of the whole table. Each shard is a range of
+positions, so shard sizes differ by one row at most, and a bucket's rows go
+straight from its task into the files of one shard, or of two at a border.
 """
 
 from __future__ import annotations
@@ -60,16 +61,20 @@ def shuffle_shards(
     starts = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     schema = T.StructType([*dealt.schema.fields, T.StructField("_place", T.LongType())])
     shuffled = dealt.groupBy("_bucket").applyInArrow(lambda table: _fisher_yates(table, seed), schema)
-    at = F.col("_start") + F.col("_place")
+    at, count = F.col("_start") + F.col("_place"), F.lit(max(1, total[0]))
+    # Shard s starts at row s * count div shards.
+    shard = F.call_function("div", (at + 1) * shards - 1, count)
     # One small row per bucket; a broadcast spares the texts a shuffle.
     return shuffled.join(F.broadcast(starts), "_bucket").select(
-        "_row.*", (at % shards).cast("int").alias("shard"), F.floor(at / shards).cast("long").alias("slot")
+        "_row.*",
+        shard.cast("int").alias("shard"),
+        (at - F.call_function("div", shard * count, F.lit(shards))).cast("long").alias("slot"),
     )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Writes one folder per shard, its rows in the order of their slots.
+    """Writes one folder per shard without moving a row again.
 
-    A shard is one sorted run, so choose as many shards as one task can sort.
+    A shard has a file from each task with rows of it; a file's rows are in the order of their slots.
     """
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
