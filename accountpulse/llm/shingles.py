@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accountpulse.llm.components import connected_components
-from accountpulse.llm.text_arrays import TextRun, mix, prefix_hashes, span_hashes, text_runs, window_hashes, words
+from accountpulse.llm.text_arrays import TextRun, distinct, mix, prefix_hashes, span_hashes, text_runs, window_hashes, words
 from accountpulse.session import cut_lineage
 
 PARTS = 48
 # Sizes from STEP ** i to STEP ** (i + 1) / similarity are compared at level i.
 STEP = 1.5
-BLOCK_DOCS, SLICE_COLUMNS = 1500, 4096
+# A block of a large family has up to so many sets and hashes; a product task holds two.
+BLOCK_DOCS, BLOCK_HASHES, SLICE_COLUMNS = 4096, 3_000_000, 2048
+# Up to so many members of families are sent to all executors, so that no text moves to meet them.
+BROADCAST_MEMBERS = 2_000_000
 
 
 def shingle_sets(run: TextRun, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,58 +130,91 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([*kept, sets], ["id", "family", "blocks", "shingles"])
 
 
-def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """True for pairs of sets whose Jaccard similarity reaches the bound."""
-    size = np.array([len(s) for s in sets], np.float32)
+class _Incidence:
+    """Sets as rows of a sparse matrix whose columns are the hashes that two blocks share."""
+
+    def __init__(self, sets: list[np.ndarray], hashes: np.ndarray, columns: np.ndarray) -> None:
+        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(columns, hashes)
+        shared = np.flatnonzero(columns[np.minimum(at, len(columns) - 1)] == hashes) if len(columns) else np.zeros(0, int)
+        order = shared[np.argsort(at[shared], kind="stable")]
+        self.rows, self.at = rows[order], at[order]
+        self.live = np.arange(len(sets))
+        self.left = np.bincount(self.rows, minlength=len(sets)).astype(np.float32)
+
+    def columns(self, start: int) -> np.ndarray:
+        """The next columns as a dense matrix of the live rows; they no longer count as left."""
+        a, b = np.searchsorted(self.at, [start, start + SLICE_COLUMNS])
+        rows = self.rows[a:b]
+        self.left -= np.bincount(rows, minlength=len(self.left)).astype(np.float32)
+        place = np.full(len(self.left), -1)
+        place[self.live] = np.arange(len(self.live))
+        part, there = np.zeros((len(self.live), SLICE_COLUMNS), np.float32), place[rows] >= 0
+        part[place[rows[there]], self.at[a:b][there] - start] = 1
+        return part
+
+
+def linked(one: list[np.ndarray], other: list[np.ndarray], similarity: float) -> np.ndarray:
+    """True for pairs of a set of ``one`` and a set of ``other`` whose Jaccard similarity reaches the bound."""
+    sizes = [np.array([len(s) for s in sets], np.float32) for sets in (one, other)]
     # Of two sets, intersection / union >= s means (1 + s) * intersection >= s * sum of sizes.
     percent = round(100 * similarity)
-    needed = (size[:, None] + size[None]) * np.float32(percent) / np.float32(100 + percent) - np.float32(0.001)
-    columns, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    place = np.cumsum(shared) - 1
-    rows = np.repeat(np.arange(len(sets)), size.astype(int))
-    keep = shared[at]
-    rows, at = rows[keep], place[at[keep]]
-    order = np.argsort(at, kind="stable")
-    rows, at = rows[order], at[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
-    left = np.bincount(rows, minlength=len(sets)).astype(np.float32)
-    live = np.arange(len(sets))
-    for start in range(0, int(shared.sum()), SLICE_COLUMNS):
-        a, b = np.searchsorted(at, [start, start + SLICE_COLUMNS])
-        part = np.zeros((len(sets), SLICE_COLUMNS), np.float32)
-        part[rows[a:b], at[a:b] - start] = 1
-        part = part[live]
-        grid = np.ix_(live, live)
-        overlap[grid] += part @ part.T
-        left -= np.bincount(rows[a:b], minlength=len(sets)).astype(np.float32)
-        possible = overlap[grid] + np.minimum(left[live][:, None], left[live][None]) >= needed[grid]
-        np.fill_diagonal(possible, False)
-        live = live[possible.any(axis=1)]
-        if not len(live):
+    needed = (sizes[0][:, None] + sizes[1][None]) * np.float32(percent / (100 + percent)) - np.float32(0.001)
+    hashes = [np.concatenate(sets) for sets in (one, other)]
+    columns = distinct(hashes[0])
+    if one is other:
+        ordered = np.sort(hashes[0])
+        columns = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+    else:
+        columns = columns[np.isin(columns, distinct(hashes[1]), assume_unique=True)]
+    a, b = _Incidence(one, hashes[0], columns), _Incidence(other, hashes[1], columns)
+    overlap = np.zeros(needed.shape, np.float32)
+    for start in range(0, len(columns), SLICE_COLUMNS):
+        grid = np.ix_(a.live, b.live)
+        overlap[grid] += a.columns(start) @ b.columns(start).T
+        possible = overlap[grid] + np.minimum(a.left[a.live][:, None], b.left[b.live][None]) >= needed[grid]
+        if one is other:
+            np.fill_diagonal(possible, False)
+        a.live, b.live = a.live[possible.any(axis=1)], b.live[possible.any(axis=0)]
+        if not len(a.live):
             break
     out = overlap >= needed
-    np.fill_diagonal(out, False)
+    if one is other:
+        np.fill_diagonal(out, False)
     return out
 
 
-def _spanning(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches through ``links``."""
-    label = ids.copy()
+def _spanning(links: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of ``links`` reaches."""
+    labels = [one.copy(), other.copy()]
+    far = np.iinfo(np.int64).max
+
+    def lowest(links: np.ndarray, near: np.ndarray) -> np.ndarray:
+        parts = [np.where(links[i : i + 512], near[None], far).min(axis=1) for i in range(0, len(links), 512)]
+        return np.concatenate(parts)
+
     while True:
-        near = np.where(links, label[None], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        new = np.minimum(label, near)
-        if (new == label).all():
-            return label
-        label = new
+        before = [x.copy() for x in labels]
+        labels[0] = np.minimum(labels[0], lowest(links, labels[1]))
+        labels[1] = np.minimum(labels[1], lowest(links.T, labels[0]))
+        if all((x == y).all() for x, y in zip(before, labels, strict=True)):
+            return labels[0], labels[1]
 
 
 def _product(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between two blocks of a family, or inside one, as a spanning set."""
+    pair, block = table["pair"][0].as_py(), table["own"].to_numpy()
     ids = table["id"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    label = _spanning(linked(sets, similarity), ids)
-    far = label != ids
-    return pa.table({"id": pa.array(ids[far]), "near": pa.array(label[far])})
+    sides = [np.flatnonzero(block == pair[c]) for c in ("x", "y")]
+    if not all(map(len, sides)):
+        return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.int64())})
+    one = [sets[i] for i in sides[0]]
+    links = linked(one, one if pair["x"] == pair["y"] else [sets[i] for i in sides[1]], similarity)
+    found = np.concatenate(_spanning(links, ids[sides[0]], ids[sides[1]]))
+    ids = np.concatenate([ids[sides[0]], ids[sides[1]]])
+    far = found != ids
+    return pa.table({"id": pa.array(ids[far]), "near": pa.array(found[far])})
 
 
 def jaccard_components(
@@ -207,8 +243,11 @@ def jaccard_components(
     )
     near = parts.join(shared, "part").where("id > least").select("id", "least").distinct()
     families = connected_components(near).toDF("id", "family")
-    counts = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = cut_lineage(families.join(counts, "family"))
+    sized = cut_lineage(families.join(classes.select("id", "size"), "id"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_HASHES)).cast("int")
+    members = cut_lineage(sized.join(sized.groupBy("family").agg(blocks.alias("blocks")), "family").drop("size"))
+    if members.count() <= BROADCAST_MEMBERS:
+        members = F.broadcast(members)
     sets = rows.join(members, "id").mapInArrow(
         lambda x: _sets(x, n), "id long, family long, blocks int, shingles binary"
     )
@@ -217,7 +256,7 @@ def jaccard_components(
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("x"), F.greatest(b, own).alias("y"))
     )
-    dealt = sets.select("id", "shingles", "family", F.explode(pairs).alias("pair"))
+    dealt = sets.select("id", "shingles", "family", own.alias("own"), F.explode(pairs).alias("pair"))
     links = dealt.groupBy("family", "pair").applyInArrow(lambda t: _product(t, similarity), "id long, near long")
     joined = connected_components(links)
     named = classes.drop("keys").join(joined.withColumnRenamed("node", "id"), "id", "left")

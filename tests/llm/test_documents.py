@@ -125,6 +125,17 @@ def test_similar_documents_match_brute_force(docs, empty):
     assert shingles.jaccard_components(empty).count() == 0
 
 
+def test_blocks_of_a_large_family_meet_each_other(spark, rows_of, monkeypatch):
+    """Texts made up for the test: a chain in which only neighbours are similar, in blocks of three."""
+    words = [f"w{i}" for i in range(500)]
+    texts = [" ".join(words[5 * i : 5 * i + 150]) for i in range(40)] + [" ".join(words[::-1][:150])]
+    frame = rows_of(list(enumerate(texts)), "doc_id long, text string")
+    for name, value in {"BLOCK_DOCS": 3, "BROADCAST_MEMBERS": 0, "SLICE_COLUMNS": 50}.items():
+        monkeypatch.setattr(shingles, name, value)
+    got = {r["doc_id"]: r["component_id"] for r in shingles.jaccard_components(frame).collect()}
+    assert got == {i: 0 for i in range(40)} | {40: 40}
+
+
 def test_near_copies_go_by_row(spark, rows_of):
     words = [f"word{i}" for i in range(200)]
     text, near, other = " ".join(words), " ".join([*words, "end"]), " ".join(reversed(words))
