@@ -1,4 +1,4 @@
-"""Revenue over time: monthly movement of invoiced revenue, and retention of signup cohorts."""
+"""Revenue over time: monthly movement of invoiced revenue, usage without an invoice, retention of signup cohorts."""
 
 from __future__ import annotations
 
@@ -112,3 +112,34 @@ def retention_cohorts(accounts: DataFrame, anchor: str | dt.date = "2025-01-01",
         "retained_mrr",
         F.try_divide("retained_mrr", "cohort_mrr").alias("revenue_retention"),
     )
+
+
+def unbilled_usage(accounts: DataFrame, usage: DataFrame, billing: DataFrame) -> DataFrame:
+    """Months in which an account used the product without a positive invoice, and what to claim for them.
+
+    Facts are as delivered; the latest version of a month counts. ``cause`` tells a
+    missing billing row from one without a positive amount. The amount expected is
+    that of the account's last month with an invoice before, else its ``mrr``; where
+    that is 0 nothing is owed. Months before signup or after churn are left out.
+    """
+    used = current.current_rows(usage, "usage_monthly").select("company_id", "month", "active_users")
+    billed = current.current_rows(billing, "billing_monthly").select(
+        "company_id", "month", F.when(F.col("invoice_amount") > 0, F.col("invoice_amount")).alias("_paid"), F.lit(True).alias("_row")
+    )
+    earlier = Window.partitionBy("company_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = used.join(billed, ["company_id", "month"], "full").withColumn("_last", F.last("_paid", ignorenulls=True).over(earlier))
+    open_ = months.where((F.col("active_users") > 0) & F.col("_paid").isNull())
+    known = accounts.select("company_id", "mrr", "churn_month", F.trunc("signup_date", "month").alias("_signup"))
+    expected = F.coalesce("_last", "mrr")
+    return (
+        open_.join(known, "company_id")
+        .where((F.col("month") >= F.col("_signup")) & (F.col("churn_month").isNull() | (F.col("month") <= F.col("churn_month"))))
+        .where(expected.isNull() | (expected > 0))
+        .select(
+            "company_id",
+            "month",
+            "active_users",
+            F.when(F.col("_row"), "no_amount").otherwise("no_invoice").alias("cause"),
+            expected.alias("expected_amount"),
+        )
+    )

@@ -81,3 +81,9 @@ def at_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     base = BaseTables.read(spark, data_dir)
     monthly = snapshots.monthly_health_snapshots(base.accounts, base.usage, base.support, base.billing, ANCHOR, CALENDAR_MONTHS)
     return snapshots.at_risk_episodes(monthly, base.accounts, ANCHOR)
+
+
+def unbilled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of usage that were never invoiced, with the amount to claim."""
+    usage, billing = (readers.read_monthly(spark, data_dir, t) for t in ("usage", "billing"))
+    return revenue.unbilled_usage(readers.read_accounts(spark, data_dir), usage, billing)

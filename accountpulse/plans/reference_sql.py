@@ -590,6 +590,22 @@ FROM r JOIN t USING (cohort_month)
 """
 
 
+UNBILLED_USAGE = f"""
+WITH b AS ({CURRENT_BILLING_MONTHLY}),
+x AS (
+  SELECT c.company_id, u.month, u.active_users, b.company_id IS NULL AS missing,
+         coalesce((SELECT arg_max(e.invoice_amount, e.month) FROM b e
+                   WHERE e.company_id = c.company_id AND e.month < u.month AND e.invoice_amount > 0), c.mrr) AS expected
+  FROM companies c JOIN ({CURRENT_USAGE_MONTHLY}) u USING (company_id)
+  LEFT JOIN b ON b.company_id = c.company_id AND b.month = u.month
+  WHERE u.active_users > 0 AND coalesce(b.invoice_amount, 0) <= 0
+    AND u.month >= date_trunc('month', c.signup_date) AND (c.churn_month IS NULL OR u.month <= c.churn_month))
+SELECT company_id, month, active_users, CASE WHEN missing THEN 'no_invoice' ELSE 'no_amount' END AS cause,
+       expected::BIGINT AS expected_amount
+FROM x WHERE expected IS NULL OR expected > 0
+"""
+
+
 def _violations(table: str, measures: tuple[str, ...]) -> str:
     nulls = " OR ".join(f"f.{m} IS NULL" for m in measures)
     return f"""
@@ -688,6 +704,7 @@ QUERIES: dict[str, str] = {
     "at_risk_episodes": AT_RISK_EPISODES,
     "monthly_revenue_movement": MONTHLY_REVENUE_MOVEMENT,
     "retention_cohorts": RETENTION_COHORTS,
+    "unbilled_usage": UNBILLED_USAGE,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
 }
