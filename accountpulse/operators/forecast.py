@@ -7,7 +7,6 @@ numbers per group, where the small systems of equations are solved.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
@@ -113,7 +112,7 @@ def forecast_backtest(history: DataFrame, horizon: int = 3, settings: ModelSetti
     if not months:
         return history.sparkSession.createDataFrame([], schema)
     # Every row teaches the models of all later months that know its outcome.
-    last = F.lit(months[-1] if isinstance(months[-1], dt.date) else None)
+    last = F.lit(months[-1])
     known = F.add_months("as_of", horizon)
     taught = F.explode(F.when(known <= last, F.sequence(known, last, F.expr("INTERVAL 1 MONTH"))))
     train = history.select(*features, label, taught.alias("test_month"))
