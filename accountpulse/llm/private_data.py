@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KINDS = ["email", "ip", "card", "phone"]
+# An address begins where its run of digits does; trying every digit of a long run would take quadratic time.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# Email addresses are found outwards from each @, in linear time.
+_NAME_CHARS = f"{string.ascii_letters}{string.digits}._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # Texts that train the potentials: those with the smallest key hashes that hold a digit or an @.
 SAMPLE_TEXTS = 5_000
 ROUNDS, CERTAIN = 8, 0.5
@@ -63,21 +67,31 @@ def _holds(kind: str, match: str) -> bool:
     if kind == "ip":
         parts = [p.lstrip("0") or "0" for p in match.split(".")]
         return all(len(p) <= 3 and int(p) <= 255 for p in parts)
-    if kind == "email":
-        return True
     digits = _digits(match)
     return 12 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Email addresses: a name, an @ and a domain of two or more parts."""
+    free = 0  # where a name may begin
+    at = text.find("@")
+    while at >= 0:
+        name = at - free - len(text[free:at].rstrip(_NAME_CHARS))
+        domain = _DOMAIN.match(text, at) if name else None
+        if domain:
+            yield at - name, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def base_spans(text: str) -> list[Span]:
     """Pattern matches by start, then kind; matches of one kind don't overlap."""
-    found = []
     if not _ANY.search(text):
-        return found
-    for k, (kind, pattern) in enumerate(PATTERNS.items()):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
-            continue
-        found += [(m.start(), m.end(), k) for m in pattern.finditer(text) if _holds(kind, m[0])]
+        return []
+    found = [(start, end, KINDS.index("email")) for start, end in _emails(text)]
+    for kind, pattern in PATTERNS.items():
+        if kind != "phone" or "+" in text:
+            found += [(m.start(), m.end(), KINDS.index(kind)) for m in pattern.finditer(text) if _holds(kind, m[0])]
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
@@ -320,19 +334,30 @@ def _found(batches: Iterator[pa.RecordBatch], model: dict, masked: bool) -> Iter
         )
 
 
+def _sample(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``SAMPLE_TEXTS`` texts of smallest hash among those with a digit or an @.
+
+    Only texts below a hash bound, about twice as many, leave the tasks that read them.
+    """
+    telling = docs.select(F.col(text).cast("string").alias("text"), F.xxhash64(key, text).alias("draw"))
+    telling = telling.where(F.col("text").rlike("[0-9@]"))
+    share = min(1.0, 2 * SAMPLE_TEXTS / max(telling.count(), 1))
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return telling.where(F.col("draw") <= bound).orderBy("draw").limit(SAMPLE_TEXTS).select("text")
+
+
 def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text", masked: bool = False) -> DataFrame:
     """``docs`` without its text, with what personal data each text holds.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count pattern matches and
     ``base_sha256`` is the hash of their spans; ``spans`` lists all spans, those
     of the random field included, as kind:start:end in characters. A null text
-    is an empty one. With ``masked``, column ``masked`` is the text with spans
+    is an empty one, repeated rows get equal results, and long texts take time in
+    proportion to their length. A table without rows gives none. With ``masked``, column ``masked`` is the text with spans
     replaced by their kind. Columns of ``docs`` named like new ones are replaced.
     """
     added = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans", *["masked"] * masked]
-    sample = docs.select(text, F.xxhash64(key, text).alias("draw")).where(F.col(text).rlike("[0-9@]"))
-    sample = sample.orderBy("draw").limit(SAMPLE_TEXTS).select(F.col(text).alias("text"))
-    trained = sample.coalesce(1).mapInArrow(_trained, "model string").first()
+    trained = _sample(docs, key, text).coalesce(1).mapInArrow(_trained, "model string").first()
     model = json.loads(trained[0])
     names = [c for c in docs.columns if c != text and c.lower() not in added]
     rows = docs.select(F.struct(*names).alias("row"), F.col(text).cast("string").alias("text"))

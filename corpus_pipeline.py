@@ -30,8 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingles at a similarity of 0.8 or more.
 
-    The row with the smallest doc_id stays; rows without doc_id and text-less rows all stay.
-    Rows are told apart by a hash of doc_id and text, as a doc_id can occur with several texts.
+    The row with the smallest doc_id stays, and so do all texts without words. Of rows
+    that repeat both doc_id and text one stays; rows without doc_id all stay. Rows are told
+    apart by a hash of doc_id and text, as a doc_id can occur with several texts.
     """
     ensure_checkpoint_dir(spark)
     rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
@@ -39,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     members = cut_lineage(groups.join(rows.select("row", "doc_id").distinct(), "row"))
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
     gone = members.select("row").distinct().join(first, "row", "left_anti")
-    kept = rows.join(gone, "row", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    kept = rows.where("row IS NOT NULL").join(gone, "row", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(*COLUMNS).unionByName(docs.where("doc_id IS NULL").select(*COLUMNS))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -139,10 +140,10 @@ def test_blocks_of_a_large_family_meet_each_other(spark, rows_of, monkeypatch):
 def test_near_copies_go_by_row(spark, rows_of):
     words = [f"word{i}" for i in range(200)]
     text, near, other = " ".join(words), " ".join([*words, "end"]), " ".join(reversed(words))
-    rows = [(1, text), (2, near), (2, other), (3, near), (4, None), (5, ""), (None, near)]
+    rows = [(1, text), (2, near), (2, other), (3, near), (4, None), (5, ""), (None, near), (None, near), (None, None), (1, text)]
     docs = rows_of([(d, t, "en", "a", 0) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
-    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, text), (2, other), (4, None), (5, ""), (None, near)])
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, text), (2, other), (4, None), (5, ""), (None, near), (None, near), (None, None)])
 
 
 def test_repeated_strings_are_removed_exactly(docs, empty):
@@ -219,6 +220,35 @@ def test_personal_data_spans(rows_of):
     assert got[5]["spans"] == ""
 
 
+def test_base_spans_match_plain_patterns():
+    """Random texts of the signs that the patterns know, so that matches touch and overlap."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng, seen = random.Random(3), Counter()
+    for signs in ["a1@.-", "a@@._% b", "12.. 3", "0123456789- ", "+12345 ().-", "a1.@+ 2-_é\n"] * 1500:
+        text = "".join(rng.choices(signs, k=60))
+        want = [
+            (m.start(), m.end(), k)
+            for k, kind in enumerate(private_data.KINDS)
+            for m in re.finditer(plain[kind], text)
+            if kind == "email" or private_data._holds(kind, m[0])
+        ]
+        assert private_data.base_spans(text) == sorted(want, key=lambda s: (s[0], s[2])), text
+        seen.update(k for _, _, k in want)
+    assert min(seen[k] for k in range(4)) > 20
+
+
+@pytest.mark.parametrize("run", ["7", "a", "a.", "1.", "@a", "1 "])
+def test_long_runs_take_linear_time(run):
+    began = time.process_time()
+    private_data.base_spans("@ " + run * 500_000)
+    assert time.process_time() - began < 5
+
+
 def test_similar_mentions_share_a_label():
     """A repeated address without its ending takes the label of the full one."""
     full = "Mail anna.smith77@shop.example.com please. "
