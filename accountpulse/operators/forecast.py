@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accountpulse.config import ModelSettings
 from accountpulse.functions.expressions import logistic
+from accountpulse.operators import model
 from accountpulse.operators.evaluation import roc_auc
 
 
@@ -144,3 +145,35 @@ def forecast_backtest(history: DataFrame, horizon: int = 3, settings: ModelSetti
         .join(F.broadcast(auc.select("test_month", "roc_auc")), "test_month", "left")
         .select("test_month", F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"), "n_test", "n_churners", "roc_auc")
     )
+
+
+def departure_model(history: DataFrame, settings: ModelSettings = ModelSettings()) -> model.ChurnModel | None:
+    """A model of ``churns_soon`` whose probabilities are departure rates; None unless both outcomes occur.
+
+    Rows are not weighted by class, so over ``history``, a stored table, the
+    probabilities sum to the number of departures.
+    """
+    label, features = "churns_soon", settings.features
+    low, high = history.agg(F.min(label), F.max(label)).first()
+    if low == high:
+        return None
+    scaler = model.fit_scaler(history, features)
+    rows = history.select(F.lit(0).alias("all"), *[scaler.z(f).alias(f"z_{f}") for f in features], label, F.lit(1.0).alias("w"))
+    *b, intercept = fit_logistic_groups(rows, "all", [f"z_{f}" for f in features], label, "w", settings.c)[0].tolist()
+    return model.ChurnModel(scaler, tuple(b), intercept)
+
+
+def expected_loss(accounts: DataFrame, fitted: model.ChurnModel | None) -> DataFrame:
+    """Each active account's chance of leaving soon, and the monthly revenue expected to go with it.
+
+    ``accounts`` has the unrounded features beside ``mrr``. Without a model there are no rows.
+    """
+    active = accounts.where("is_churned = 0")
+    if fitted is None:
+        active, probability = active.where("false"), F.lit(0.0)
+    else:
+        active = active.withColumns({f"z_{f}": fitted.scaler.z(f) for f in fitted.features})
+        probability = logistic(fitted.margin_from_z())
+    mrr = F.coalesce("mrr", F.lit(0)).cast("long")
+    out = active.select("company_id", probability.alias("departure_probability"), mrr.alias("mrr"))
+    return out.withColumn("expected_lost_mrr", F.col("departure_probability") * F.col("mrr"))

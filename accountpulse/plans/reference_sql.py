@@ -616,6 +616,63 @@ SELECT '{table}' AS table_name, f.company_id, f.month, f.loaded_at,
 FROM {table} f LEFT JOIN companies c ON f.company_id = c.company_id"""
 
 
+_WEIGHTED = " + ".join(f"{w} / 100.0e0 * {d}_health" for w, d in zip("psbt", ("product", "support", "billing", "trend")))
+
+HEALTH_WEIGHT_SEARCH = f"""
+WITH h AS ({_dimensions(CHURN_TRAINING_HISTORY, "churns_soon")}),
+steps AS (SELECT unnest(range(5, 90, 5)) AS v),
+w AS (SELECT a.v AS p, b.v AS s, c.v AS b, 100 - a.v - b.v - c.v AS t
+      FROM steps a, steps b, steps c WHERE a.v + b.v + c.v <= 95),
+n AS (SELECT p, s, b, t, {_r(_WEIGHTED, 1)} AS score,
+             count(*) FILTER (churns_soon = 1) AS gone, count(*) FILTER (churns_soon = 0) AS stayed
+      FROM h, w GROUP BY ALL),
+u AS (SELECT *, gone * (sum(stayed) OVER (PARTITION BY p, s, b ORDER BY score DESC) - stayed / 2.0e0) AS wins FROM n)
+SELECT w.p::INTEGER AS product_pct, w.s::INTEGER AS support_pct, w.b::INTEGER AS billing_pct, w.t::INTEGER AS trend_pct,
+       (sum(wins) / nullif(sum(gone) * sum(stayed), 0))::DOUBLE AS roc_auc
+FROM w LEFT JOIN u USING (p, s, b, t) GROUP BY ALL
+"""
+
+_ALL_DATES = CHURN_TRAINING_HISTORY.replace("2024-11-01", "2025-01-01")
+_DRIFTING = ("seat_utilization", "avg_resolution_hours", "avg_payment_delay")
+
+FEATURE_DRIFT = f"""
+WITH h AS ({_ALL_DATES}),
+r AS ({" UNION ALL ".join(f"SELECT as_of, '{f}' AS feature, {_r(f, 2)} AS x FROM h" for f in _DRIFTING)}),
+s AS (SELECT t.test_month, feature, x, (as_of = t.test_month)::INTEGER AS scored
+      FROM (SELECT DISTINCT as_of AS test_month FROM r) t
+      JOIN r ON as_of = t.test_month OR as_of <= t.test_month - INTERVAL 3 MONTH),
+n AS (SELECT test_month, feature, count(*) FILTER (scored = 0) AS n_train, count(*) FILTER (scored = 1) AS n_scored,
+             avg(x) FILTER (scored = 0) AS train_mean, avg(x) FILTER (scored = 1) AS scored_mean
+      FROM s GROUP BY ALL),
+c AS (SELECT test_month, feature, sum(1 - scored) OVER below AS train, sum(scored) OVER below AS scored
+      FROM s WINDOW below AS (PARTITION BY test_month, feature ORDER BY x))
+SELECT test_month, feature, n_train, n_scored, train_mean, scored_mean,
+       max(abs(train::DOUBLE / n_train - scored::DOUBLE / n_scored)) AS distance
+FROM n JOIN c USING (test_month, feature) WHERE n_train > 0 AND n_scored > 0 GROUP BY ALL
+"""
+
+EARLY_WARNING_SIGNALS = f"""
+WITH u AS ({CURRENT_USAGE_MONTHLY}),
+v AS (
+  SELECT company_id, month, 'seat_utilization' AS measure,
+         CASE WHEN seats_licensed > 0 THEN active_users::DOUBLE / seats_licensed END AS value
+  FROM u JOIN companies USING (company_id)
+  UNION ALL SELECT company_id, month, 'features_used', features_used FROM u
+  UNION ALL SELECT company_id, month, 'avg_resolution_hours', avg_resolution_hours FROM ({CURRENT_SUPPORT_MONTHLY})
+  UNION ALL SELECT company_id, month, 'payment_delay_days', payment_delay_days FROM ({CURRENT_BILLING_MONTHLY})),
+k AS (SELECT unnest(range(1, 7))::INTEGER AS months_before),
+l AS (
+  SELECT v.measure, months_before, l.company_id, v.value, avg(o.value) AS peers
+  FROM companies l CROSS JOIN k
+  JOIN v ON v.company_id = l.company_id AND v.month = l.churn_month - to_months(months_before) AND v.value IS NOT NULL
+  JOIN companies p ON p.signup_date = l.signup_date AND p.company_size = l.company_size
+                  AND (p.churn_month IS NULL OR p.churn_month > l.churn_month)
+  JOIN v o ON o.company_id = p.company_id AND o.month = v.month AND o.measure = v.measure AND o.value IS NOT NULL
+  GROUP BY ALL)
+SELECT measure, months_before, count(company_id) AS n_leavers, avg(value) AS leaver_mean, avg(peers) AS peer_mean
+FROM (SELECT DISTINCT measure FROM v) CROSS JOIN k LEFT JOIN l USING (measure, months_before) GROUP BY ALL
+"""
+
 FACT_VALIDATION = f"""
 WITH v AS ({_violations("usage_monthly", USAGE_MEASURES)}
   UNION ALL {_violations("support_monthly", SUPPORT_MEASURES)}
@@ -705,6 +762,9 @@ QUERIES: dict[str, str] = {
     "monthly_revenue_movement": MONTHLY_REVENUE_MOVEMENT,
     "retention_cohorts": RETENTION_COHORTS,
     "unbilled_usage": UNBILLED_USAGE,
+    "health_weight_search": HEALTH_WEIGHT_SEARCH,
+    "feature_drift": FEATURE_DRIFT,
+    "early_warning_signals": EARLY_WARNING_SIGNALS,
     "current_usage_stream": CURRENT_USAGE_MONTHLY,
     "health_refresh_stream": BUILD_HEALTH_FEATURES,
 }
