@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from accountpulse.config import RECENT_ROWS, HealthWeights, SegmentCuts
 from accountpulse.operators import current, features, health
@@ -45,6 +45,10 @@ class BaseTables:
             "billing_monthly": self.billing,
         }
 
+    def with_facts(self, kept: Column) -> "BaseTables":
+        """The same accounts with only the fact rows for which ``kept`` holds."""
+        return BaseTables(self.accounts, self.usage.where(kept), self.support.where(kept), self.billing.where(kept))
+
 
 @dataclass(frozen=True)
 class RecentFacts:

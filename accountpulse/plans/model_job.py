@@ -8,7 +8,8 @@ projection with the model's constants; it adds no shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from accountpulse.config import ExpansionWeights, ModelSettings, QuadrantCuts
 from accountpulse.functions.expressions import rows
 from accountpulse.operators import evaluation, expansion, model, reports
 from accountpulse.operators.health import HEALTH_COLUMNS
+from accountpulse.plans.health_job import BaseTables, health_features
 from accountpulse.session import cut_lineage
 from accountpulse.sources import files, readers, schemas, writers
 
@@ -177,3 +179,29 @@ def rescore(
     return score(health, fitted, weights, cuts).select(
         "company_id", "churn_probability", "expansion_score", "expansion_flag", "action_quadrant"
     )
+
+
+def action_changes(base: BaseTables, fitted: model.ChurnModel, run_at: dt.datetime, days: int = 7) -> DataFrame:
+    """Active accounts whose quadrant at ``run_at`` differs from that ``days`` earlier, with both states.
+
+    ``run_at`` carries its time zone. A state rests on the rows delivered before its
+    time. Only accounts with a delivery between the two times can have moved, so
+    only they are scored.
+    """
+    now = F.timestamp_seconds(F.lit(run_at.timestamp()))
+    before = F.timestamp_seconds(F.lit((run_at - dt.timedelta(days=days)).timestamp()))
+    loaded = F.col("loaded_at")
+    new = base.with_facts((loaded >= before) & (loaded < now))
+    touched = new.usage.select("company_id").union(new.support.select("company_id")).union(new.billing.select("company_id"))
+    active = base.accounts.where("is_churned = 0").join(touched.distinct(), "company_id", "left_semi")
+    base = replace(base, accounts=cut_lineage(active))
+    columns = ("action_quadrant", "health_score", "churn_probability")
+    states = [score(health_features(base.with_facts(loaded < at)), fitted).select("company_id", "mrr", *columns) for at in (before, now)]
+    earlier = states[0].select("company_id", *[F.col(c).alias(f"previous_{c}") for c in columns])
+    pairs = [c for name in columns for c in (f"previous_{name}", name)]
+    return (
+        earlier.join(states[1], "company_id")
+        .where("previous_action_quadrant <> action_quadrant")
+        .select("company_id", *pairs, "mrr")
+        .withColumnRenamed("previous_action_quadrant", "previous_quadrant")
+    )

@@ -7,16 +7,21 @@ constants, so all per-account outputs are projections of the health table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accountpulse.config import CANDIDATE_FEATURES, ModelSettings
-from accountpulse.operators import evaluation, expansion, model, reports, selection
+from accountpulse.operators import evaluation, expansion, levers, model, reports, selection
+from accountpulse.operators.health import health_table
 from accountpulse.plans import model_job
-from accountpulse.plans.health_job import BaseTables, health_features, output_root, write_health_table
+from accountpulse.plans.health_job import BaseTables, health_features, output_root, scored_health, write_health_table
 from accountpulse.session import cut_lineage
 from accountpulse.sources import files, readers, schemas, writers
 
 SETTINGS = ModelSettings()
+# When the weekly action plan runs: after the last month's facts are in.
+RUN_AT = dt.datetime(2025, 2, 10, tzinfo=dt.timezone.utc)
 
 
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,15 +186,32 @@ def account_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.account_action_list(with_driver, k=10)
 
 
-def rescore_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a fresh health table with the stored model; one is fitted only if there is none."""
-    features_path = write_health_table(spark, data_dir)
+def _stored_model(spark: SparkSession, data_dir: str, features_path: str | None = None) -> model.ChurnModel:
+    """The latest stored model; one is fitted, on the health table at ``features_path`` or a new one, only if there is none."""
     root = output_root(spark, data_dir)
     run = files.latest_run(spark, f"{root}/model_runs", "churn_model")
     if run is None:
+        features_path = features_path or write_health_table(spark, data_dir)
         model_path = model_job.run_model_job(spark, features_path, root, SETTINGS)[1].model_path
     else:
         model_path = f"{run}/churn_model"
-    stored = model_job.load_model(spark, model_path, SETTINGS.features)
+    return model_job.load_model(spark, model_path, SETTINGS.features)
+
+
+def rescore_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a fresh health table with the stored model; one is fitted only if there is none."""
+    features_path = write_health_table(spark, data_dir)
+    stored = _stored_model(spark, data_dir, features_path)
     return model_job.rescore(readers.read_features(spark, features_path), stored)
 
+
+def weekly_action_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active accounts that moved to another quadrant during the week before the run."""
+    return model_job.action_changes(BaseTables.read(spark, data_dir), _stored_model(spark, data_dir), RUN_AT)
+
+
+def rescue_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each active account in RESCUE, what each lever would do for its health, risk and quadrant."""
+    joined = cut_lineage(scored_health(BaseTables.read(spark, data_dir)))
+    fitted = model_job.fit(health_table(joined), SETTINGS, already_cut=True).model
+    return levers.rescue_levers(joined, fitted)
