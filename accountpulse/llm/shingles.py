@@ -9,8 +9,12 @@ is computed in blocks that hold every pair worth counting:
    differ. Each set is split by n-gram hash into as many parts as that; two
    similar sets then agree on a part with a chance of at least 1 / e. Forty-eight
    parts per set leave a chance below one in a billion to miss a pair.
-3. Sets that agree on parts, directly or through others, form a block. Within a
-   block the product is accumulated over slices of n-gram columns. Pairs whose
+3. Most sets that agree on a part are far from similar, and would chain a large
+   share of all documents together. Each set has a row of bits, one per range of
+   hashes, that tell if it has an odd number of n-grams there. Two sets differ in
+   at least as many n-grams as bits, so too many different bits rule a pair out.
+4. Sets whose bits allow a link, directly or through others, form a block. Within
+   a block the product is accumulated over slices of n-gram columns. Pairs whose
    sizes differ too much, or whose count can't reach the bound any more, are
    dropped on the way.
 
@@ -36,6 +40,7 @@ PARTS = 48
 STEP = 1.5
 # A block of a large family has up to so many sets and hashes; a product task holds two.
 BLOCK_DOCS, BLOCK_HASHES, SLICE_COLUMNS = 4096, 3_000_000, 2048
+PARITY_BITS = 10  # a set has 2 ** PARITY_BITS ranges of hashes
 # Up to so many members of families are sent to all executors, so that no text moves to meet them.
 BROADCAST_MEMBERS = 2_000_000
 
@@ -103,6 +108,76 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
     return np.concatenate(docs_out), np.concatenate(keys_out)
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bytes per set: for each range of hashes, whether the set has an odd number of them."""
+    size = len(bounds) - 1
+    place = np.repeat(np.arange(size) << PARITY_BITS, np.diff(bounds)) + (hashes >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    edges = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, np.int64)
+    odd = np.zeros(size << PARITY_BITS, np.uint8)
+    odd[place[edges]] = np.diff(np.append(edges, len(place))) & 1
+    return np.packbits(odd).reshape(size, -1)
+
+
+def possible_links(part: np.ndarray, size: np.ndarray, bits: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, ordered by ``part``, that share a part and may be similar; enough of them to connect all such rows.
+
+    Rows that may be similar to the first row of their part are not compared with each other.
+    """
+    percent = round(100 * similarity)
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    count = np.diff(np.append(first, len(part)))
+    start, count = np.repeat(first, count), np.repeat(count, count)
+
+    def possible(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        differ = np.concatenate(
+            [np.bitwise_count(bits[x[i : i + 8192]] ^ bits[y[i : i + 8192]]).sum(axis=1, dtype=np.int64) for i in range(0, len(x), 8192)]
+            or [np.zeros(0, np.int64)]
+        )
+        differ = np.maximum(differ, np.abs(size[x] - size[y]))
+        return (100 + percent) * differ <= (100 - percent) * (size[x] + size[y])
+
+    rows = np.arange(len(part))
+    with_first = possible(rows, start)
+    joined = with_first & (rows != start)
+    ones, others = [rows[joined]], [start[joined]]
+    left, step = rows[~with_first], 1
+    while len(left):
+        other = start[left] + (left - start[left] + step) % count[left]
+        # Of two rows that are both left, the later one asks.
+        asked = with_first[other] | (other < left)
+        x, y = left[asked], other[asked]
+        near = possible(x, y)
+        ones.append(x[near])
+        others.append(y[near])
+        step += 1
+        left = left[step < count[left]]
+    return np.concatenate(ones), np.concatenate(others)
+
+
+def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Possible links of rows ordered by part; a part can go on in the next batch."""
+
+    def linked_ids(table: pa.Table) -> pa.RecordBatch:
+        part, ids, size = (table[c].to_numpy() for c in ("part", "id", "size"))
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        one, other = possible_links(part, size, bits, similarity)
+        pairs = np.unique(np.stack([ids[one], ids[other]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "least"])
+
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        part = batch["part"].to_numpy()
+        last = int(np.flatnonzero(np.append(True, part[1:] != part[:-1]))[-1])
+        if last or (kept and kept[-1]["part"][-1].as_py() != part[0]):
+            yield linked_ids(pa.Table.from_batches([*kept, batch.slice(0, last)]))
+            kept = []
+        kept.append(batch.slice(last))
+    if kept:
+        yield linked_ids(pa.Table.from_batches(kept))
+
+
 def _described(batches: Iterator[pa.RecordBatch], n: int, similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_runs(batch["text"]):
@@ -118,7 +193,8 @@ def _described(batches: Iterator[pa.RecordBatch], n: int, similarity: float) ->
             at = np.searchsorted(docs[order], np.arange(run.size + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(at), pa.array(keys[order].view(np.int64)))
             ids = batch["id"].slice(run.first, run.size)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(size), *marks, lists], ["id", "size", "a", "b", "keys"])
+            bits = pa.array([row.tobytes() for row in parities(hashes, bounds)], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(size), *marks, lists, bits], ["id", "size", "a", "b", "keys", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -231,17 +307,20 @@ def jaccard_components(
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     described = cut_lineage(
-        rows.mapInArrow(lambda x: _described(x, n, similarity), "id long, size long, a long, b long, keys array<long>")
+        rows.mapInArrow(lambda x: _described(x, n, similarity), "id long, size long, a long, b long, keys array<long>, bits binary")
     )
     marks = ["size", "a", "b"]
     classes = cut_lineage(
-        described.where("size > 0").groupBy(*marks).agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"))
+        described.where("size > 0")
+        .groupBy(*marks)
+        .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"))
     )
     parts = classes.where("id IS NOT NULL").select("id", F.explode("keys").alias("part"))
     shared = cut_lineage(
-        parts.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most")
+        parts.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("part")
     )
-    near = parts.join(shared, "part").where("id > least").select("id", "least").distinct()
+    met = parts.join(shared, "part").join(classes.select("id", "size", "bits"), "id")
+    near = met.repartition("part").sortWithinPartitions("part").mapInArrow(lambda x: _near(x, similarity), "id long, least long")
     families = connected_components(near).toDF("id", "family")
     sized = cut_lineage(families.join(classes.select("id", "size"), "id"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_HASHES)).cast("int")
@@ -259,9 +338,9 @@ def jaccard_components(
     dealt = sets.select("id", "shingles", "family", own.alias("own"), F.explode(pairs).alias("pair"))
     links = dealt.groupBy("family", "pair").applyInArrow(lambda t: _product(t, similarity), "id long, near long")
     joined = connected_components(links)
-    named = classes.drop("keys").join(joined.withColumnRenamed("node", "id"), "id", "left")
+    named = classes.drop("keys", "bits").join(joined.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*marks, F.coalesce("component", "id").alias("of_class"))
-    return described.drop("keys").join(named, marks, "left").select(
+    return described.drop("keys", "bits").join(named, marks, "left").select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("of_class")).alias("component_id"),

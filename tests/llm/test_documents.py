@@ -9,6 +9,7 @@ import time
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -281,3 +282,15 @@ def test_numbers_in_groups_link_to_their_repeats():
     }.items():
         added = private_data.infer(text, private_data.base_spans(text), model)
         assert [text[a:b] for a, b, _ in added] == repeats
+
+
+def test_sets_that_only_share_a_part_are_not_possible_links():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    # A tenth, a half and all of the base set replaced; 100 * 360 / 440 is 81 percent.
+    sets = [np.sort(np.append(base[k:], rng.integers(0, 2**63, k, dtype=np.uint64))) for k in (0, 40, 200, 400, 40)]
+    bits = shingles.parities(np.concatenate(sets), np.arange(6) * 400).view(np.uint64)
+    one, other = shingles.possible_links(np.zeros(5, np.int64), np.full(5, 400), bits, 0.8)
+    assert {frozenset(p) for p in zip(one.tolist(), other.tolist(), strict=True)} == {frozenset((0, 1)), frozenset((0, 4))}
+    one, other = shingles.possible_links(np.arange(5), np.full(5, 400), bits, 0.8)
+    assert not len(one)
