@@ -39,7 +39,7 @@ PARTS = 48
 # Sizes from STEP ** i to STEP ** (i + 1) / similarity are compared at level i.
 STEP = 1.5
 # A block of a large family has up to so many sets and hashes; a product task holds two.
-BLOCK_DOCS, BLOCK_HASHES, SLICE_COLUMNS = 4096, 3_000_000, 2048
+BLOCK_DOCS, BLOCK_HASHES, SLICE_COLUMNS = 2048, 3_000_000, 2048
 PARITY_BITS = 10  # a set has 2 ** PARITY_BITS ranges of hashes
 # Up to so many members of families are sent to all executors, so that no text moves to meet them.
 BROADCAST_MEMBERS = 2_000_000
