@@ -43,6 +43,8 @@ BLOCK_DOCS, BLOCK_HASHES, SLICE_COLUMNS = 2048, 3_000_000, 2048
 PARITY_BITS = 10  # a set has 2 ** PARITY_BITS ranges of hashes
 # Up to so many members of families are sent to all executors, so that no text moves to meet them.
 BROADCAST_MEMBERS = 2_000_000
+# A task collects about so many possible links before it thins them out and passes them on.
+LINKS = 1_000_000
 
 
 def shingle_sets(run: TextRun, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,10 +120,25 @@ def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd).reshape(size, -1)
 
 
+def joined(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``labels``, the first row of each row's component, after links between the rows ``one`` and ``other``."""
+    while True:
+        a, b = labels[one], labels[other]
+        apart = a != b
+        if not apart.any():
+            return labels
+        one, other = one[apart], other[apart]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+
+
 def possible_links(part: np.ndarray, size: np.ndarray, bits: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows, ordered by ``part``, that share a part and may be similar; enough of them to connect all such rows.
+    """Each row, ordered by ``part``, with the first row that it reaches through rows of its part that may be similar.
 
-    Rows that may be similar to the first row of their part are not compared with each other.
+    Rows that reach no earlier one are left out, so there are fewer links than rows. Rows
+    that are already connected are not compared with each other.
     """
     percent = round(100 * similarity)
     first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
@@ -138,44 +155,62 @@ def possible_links(part: np.ndarray, size: np.ndarray, bits: np.ndarray, similar
 
     rows = np.arange(len(part))
     with_first = possible(rows, start)
-    joined = with_first & (rows != start)
-    ones, others = [rows[joined]], [start[joined]]
+    labels = np.where(with_first, start, rows)
     left, step = rows[~with_first], 1
     while len(left):
         other = start[left] + (left - start[left] + step) % count[left]
         # Of two rows that are both left, the later one asks.
-        asked = with_first[other] | (other < left)
+        asked = (with_first[other] | (other < left)) & (labels[left] != labels[other])
         x, y = left[asked], other[asked]
         near = possible(x, y)
-        ones.append(x[near])
-        others.append(y[near])
+        labels = joined(labels, x[near], y[near])
         step += 1
         left = left[step < count[left]]
-    return np.concatenate(ones), np.concatenate(others)
+    far = np.flatnonzero(labels != rows)
+    return far, labels[far]
 
 
 def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Possible links of rows ordered by part; a part can go on in the next batch."""
+    """Possible links of rows ordered by part and id, as a spanning set; a part can go on in the next batch."""
 
-    def linked_ids(table: pa.Table) -> pa.RecordBatch:
+    def linked_ids(table: pa.Table) -> np.ndarray:
         part, ids, size = (table[c].to_numpy() for c in ("part", "id", "size"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
         one, other = possible_links(part, size, bits, similarity)
-        pairs = np.unique(np.stack([ids[one], ids[other]]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "least"])
-
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        part = batch["part"].to_numpy()
-        last = int(np.flatnonzero(np.append(True, part[1:] != part[:-1]))[-1])
-        if last or (kept and kept[-1]["part"][-1].as_py() != part[0]):
-            yield linked_ids(pa.Table.from_batches([*kept, batch.slice(0, last)]))
-            kept = []
-        kept.append(batch.slice(last))
-    if kept:
-        yield linked_ids(pa.Table.from_batches(kept))
+        return spanning(np.stack([ids[one], ids[other]]))
+
+    def spanning(pairs: np.ndarray) -> np.ndarray:
+        ids, at = np.unique(pairs, return_inverse=True)
+        at = at.reshape(pairs.shape)
+        labels = joined(np.arange(len(ids)), at[0], at[1])
+        far = labels != np.arange(len(ids))
+        return np.stack([ids[far], ids[labels[far]]])
+
+    def tables() -> Iterator[pa.Table]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part = batch["part"].to_numpy()
+            last = int(np.flatnonzero(np.append(True, part[1:] != part[:-1]))[-1])
+            if last or (kept and kept[-1]["part"][-1].as_py() != part[0]):
+                yield pa.Table.from_batches([*kept, batch.slice(0, last)])
+                kept = []
+            kept.append(batch.slice(last))
+        if kept:
+            yield pa.Table.from_batches(kept)
+
+    def thinned(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in spanning(np.concatenate(found, axis=1))], ["id", "least"])
+
+    found: list[np.ndarray] = []
+    for table in tables():
+        found.append(linked_ids(table))
+        if sum(x.shape[1] for x in found) > LINKS:
+            yield thinned(found)
+            found = []
+    if found:
+        yield thinned(found)
 
 
 def _described(batches: Iterator[pa.RecordBatch], n: int, similarity: float) -> Iterator[pa.RecordBatch]:
@@ -320,7 +355,7 @@ def jaccard_components(
         parts.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("part")
     )
     met = parts.join(shared, "part").join(classes.select("id", "size", "bits"), "id")
-    near = met.repartition("part").sortWithinPartitions("part").mapInArrow(lambda x: _near(x, similarity), "id long, least long")
+    near = met.repartition("part").sortWithinPartitions("part", "id").mapInArrow(lambda x: _near(x, similarity), "id long, least long")
     families = connected_components(near).toDF("id", "family")
     sized = cut_lineage(families.join(classes.select("id", "size"), "id"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_HASHES)).cast("int")

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -294,3 +295,18 @@ def test_sets_that_only_share_a_part_are_not_possible_links():
     assert {frozenset(p) for p in zip(one.tolist(), other.tolist(), strict=True)} == {frozenset((0, 1)), frozenset((0, 4))}
     one, other = shingles.possible_links(np.arange(5), np.full(5, 400), bits, 0.8)
     assert not len(one)
+
+
+def test_possible_links_are_fewer_than_rows():
+    """Sets of one part: the first is unlike all others, which are nearly equal to each other in two groups."""
+    rng = np.random.default_rng(5)
+    alone, *bases = rng.integers(0, 2**63, (3, 400), dtype=np.uint64)
+    sets = [alone] + [np.append(bases[i % 2][1:], rng.integers(0, 2**63, 1, dtype=np.uint64)) for i in range(60)]
+    bits = shingles.parities(np.concatenate([np.sort(s) for s in sets]), np.arange(62) * 400)
+    one, other = shingles.possible_links(np.zeros(61, np.int64), np.full(61, 400), bits.view(np.uint64), 0.85)
+    assert dict(zip(one.tolist(), other.tolist(), strict=True)) == {i: 2 - i % 2 for i in range(3, 61)}
+    assert len(one) == 58
+    # Two parts with the same sets, cut into batches at odd places: each set is linked once.
+    rows = {"part": [7] * 61 + [8] * 61, "id": [*range(61)] * 2, "size": [400] * 122, "bits": [b.tobytes() for b in bits] * 2}
+    found = pa.Table.from_batches(shingles._near(iter(pa.table(rows).to_batches(max_chunksize=50)), 0.85))
+    assert sorted(zip(*found.to_pydict().values(), strict=True)) == [(i, 2 - i % 2) for i in range(3, 61)]
