@@ -130,9 +130,9 @@ def _answer(table: pa.Table, longest: float, size: int, same: bool) -> pa.Table:
     row, label, ids = (has[c].to_numpy() for c in ("row", "label", "id"))
     empty = not len(row) or not len(asked.owner)
     best = Best(size, 0) if empty else asked.best(SplitTree(_matrix(has["vector"]), ids, longest), row, label, size, same)
-    owner = asked.owner[best.query]
-    columns = {"row": asked.row[owner], "tag": asked.tag[best.query], "id": best.ids, "at": row[best.at]}
-    return pa.table({**columns, "score": best.score.astype(np.int64)})
+    query, score, found, at = best.found()
+    columns = {"row": asked.row[asked.owner[query]], "tag": asked.tag[query], "id": found, "at": row[at]}
+    return pa.table({**columns, "score": score.astype(np.int64)})
 
 
 def _fit_top(rows: DataFrame, count: int, longest: float) -> tuple[Top, list[int]]:

@@ -11,7 +11,6 @@ can't meet the annulus is skipped; leaves are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -60,31 +59,35 @@ def may_hold(to_points: np.ndarray, least: np.ndarray, most: np.ndarray, inner:
     return alive
 
 
-@dataclass
 class Best:
-    """The best few candidates of each query: higher scores first, then smaller ids."""
+    """The best few candidates of each query, in rows: higher scores first, then smaller ids; free places score -inf."""
 
-    size: int
-    queries: int
-    query: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    score: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float64))
-    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    def __init__(self, size: int, queries: int) -> None:
+        self.size = size
+        self.scores = np.full((queries, size), -np.inf)
+        self.ids, self.at = np.zeros((2, queries, size), np.int64)
 
     def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray, at: np.ndarray) -> None:
-        query, score = np.append(self.query, query), np.append(self.score, score)
-        ids, at = np.append(self.ids, ids), np.append(self.at, at)
+        """Only the rows of queries that have new candidates are read and sorted."""
+        some = np.unique(query)
+        held, place = np.nonzero(self.scores[some] > -np.inf)
+        old = some[held], place
+        query, score = np.append(old[0], query), np.append(self.scores[old], score)
+        ids, at = np.append(self.ids[old], ids), np.append(self.at[old], at)
         order = np.lexsort((at, ids, -score, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        order = order[place < self.size]
-        self.query, self.score, self.ids, self.at = query[order], score[order], ids[order], at[order]
+        order, place = order[place < self.size], place[place < self.size]
+        new = query[order], place
+        self.scores[new], self.ids[new], self.at[new] = score[order], ids[order], at[order]
 
     def least(self) -> np.ndarray:
         """Each query's last score, below which nothing can enter; -inf while places are free."""
-        out = np.full(self.queries, -np.inf)
-        full = np.flatnonzero(np.bincount(self.query, minlength=self.queries) == self.size)
-        out[full] = self.score[np.searchsorted(self.query, full, "right") - 1]
-        return out
+        return self.scores[:, -1]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Query, score, id and place of all candidates."""
+        taken = np.nonzero(self.scores > -np.inf)
+        return taken[0], self.scores[taken], self.ids[taken], self.at[taken]
 
 
 class SplitTree:
@@ -138,7 +141,7 @@ class SplitTree:
                 split, least, most, children = node
                 to = distances(lifted_asking[who], split)[back]
                 for k in range(len(children)):
-                    floor = np.maximum(low, best.least())[windows]
+                    floor = np.maximum(low[windows], best.least()[windows])
                     alive = may_hold(to, least[:, [k]], most[:, [k]], radius(windows, high[windows]), radius(windows, floor))
                     visit(children[k], windows[alive[:, 0]])
                 return
@@ -147,13 +150,18 @@ class SplitTree:
                 scores = asking[who] @ self.vectors[part].T
                 for first in range(0, len(windows), 2 * LEAF):
                     some, score = windows[first : first + 2 * LEAF], scores[back[first : first + 2 * LEAF]]
-                    least = np.maximum(low, best.least())[some, None]
-                    fits = (score >= least) & (score <= high[some, None]) & allowed(some, part)
-                    if len(part) > size:
-                        score = np.where(fits, score, -np.inf)
-                        last = np.partition(score, len(part) - size, axis=1)[:, [len(part) - size]]
-                        tied = score == last  # of equal scores the first ones have the smallest ids
-                        fits &= (score > last) | (tied & (np.cumsum(tied, axis=1) <= size))
+                    least = np.maximum(low[some], best.least()[some])[:, None]
+                    fits = (score >= least) & (score <= high[some, None])
+                    # Most windows find nothing better in a leaf, and few find more than they can keep.
+                    hit = np.flatnonzero(fits.any(axis=1))
+                    some, score = some[hit], score[hit]
+                    fits = fits[hit] & allowed(some, part)
+                    many = np.flatnonzero(np.count_nonzero(fits, axis=1) > size)
+                    if len(many):
+                        top = np.where(fits[many], score[many], -np.inf)
+                        last = np.partition(top, len(part) - size, axis=1)[:, [len(part) - size]]
+                        tied = top == last  # of equal scores the first ones have the smallest ids
+                        fits[many] &= (top > last) | (tied & (np.cumsum(tied, axis=1) <= size))
                     q, x = np.nonzero(fits)
                     best.add(some[q], score[q, x], self.ids[part[x]], part[x])
 

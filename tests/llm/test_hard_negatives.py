@@ -1,5 +1,7 @@
 """Mined negatives against a comparison of every anchor with every vector."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +50,15 @@ def test_without_anchors_or_rows(rows_of):
     assert mine_hard_negatives(rows.limit(0), F.lit(True)).count() == 0
     assert mine_hard_negatives(rows, F.lit(True)).count() == 0  # no other label
     assert mine_hard_negatives(rows, F.lit(None).cast("boolean")).count() == 0
+
+
+def test_new_candidates_cost_nothing_for_other_queries():
+    queries, one = np.arange(300_000), np.ones(300_000)
+    best = split_tree.Best(3, len(queries))
+    for i in range(3):
+        best.add(queries, one * i, queries + i, queries)
+    start = time.perf_counter()
+    for i in range(40):
+        best.add(np.array([i, i]), np.array([1.0, 0.5]), np.array([0, 0]), np.array([0, 0]))
+    assert time.perf_counter() - start < 0.5
+    assert best.least()[[39, 40]].tolist() == [1, 0] and best.ids[39].tolist() == [41, 0, 40]
